@@ -1,0 +1,33 @@
+"""Joining a large fact table to a keyed dimension without a skew bottleneck.
+
+A fact table such as the students may have one key holding a large share of its rows
+(one very large school). A plain sort-merge join sends all of them to one task. The
+dimension side is one row per key, so two strategies are safe:
+
+* broadcast it when its measured row count is under a bound (its size is checked, not
+  assumed), so the fact side is never shuffled at all;
+* otherwise salt the join: fact rows get a salt in ``[0, buckets)`` from a hash of
+  their own columns, the dimension is replicated once per salt, and every hot key is
+  spread over ``buckets`` tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+# Salt buckets for the shuffled strategy.
+SALT_BUCKETS = 32
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``fact`` to ``dim`` (unique on ``key``), broadcasting only a checked-small side."""
+    if dim.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), key, how)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
+    salted_fact = fact.withColumn("_salt", salt)
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
