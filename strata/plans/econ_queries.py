@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import direction, ratio, relative_gap, signed_label, threshold_flag
 from strata.operators.metrics import regression_metrics
+from strata.operators.scaling import robust_scale_by_group
 from strata.operators.timeseries import (
     backward_log_growth,
     carried_growth,
@@ -216,32 +217,11 @@ def expanding_time_folds(spark: SparkSession, base_dir: str, n_splits: int = 5)
     return folds.select("area_code", F.col("fold").cast("int").alias("fold"), "Year", "role")
 
 
-def robust_scale_long(table: DataFrame, features: list[str], train_cond) -> DataFrame:
-    """Per-area robust scaling, long form: ``(value - median) / IQR`` per feature.
-
-    Quartiles are exact (linear interpolation at ``p (n - 1)``) over the area's train
-    rows and computed with windows partitioned by area, which reuse the partitioning of
-    the feature windows, so scaling adds no shuffle. IQR 0 becomes 1. Areas without
-    train rows are dropped.
-    """
-    w = Window.partitionBy(*KEYS)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = {f"_q_{f}": F.percentile(F.when(train_cond, F.col(f)), probs).over(w) for f in features}
-    df = table.withColumns(q).withColumn("_ntrain", F.count(F.when(train_cond, F.lit(1))).over(w))
-    df = df.where(F.col("_ntrain") > 0)
-    scaled = {}
-    for f in features:
-        qq = F.col(f"_q_{f}")
-        iqr = qq[2] - qq[0]
-        scaled[f] = (F.col(f) - qq[1]) / F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
-    return df.withColumns(scaled).drop(*q.keys(), "_ntrain")
-
-
 def robust_feature_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest features scaled by each area's training median and IQR, long form."""
     names = feature_names("forest")
     table = forest_features(spark, base_dir)
-    scaled = robust_scale_long(table, names, F.col("Year") <= CUTOFF_YEAR)
+    scaled = robust_scale_by_group(table, names, F.col("Year") <= CUTOFF_YEAR, KEYS)
     return _long(scaled, ["area_code", "Year"], "feature", {f: {"scaled": f} for f in names})
 
 
