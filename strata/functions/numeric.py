@@ -29,14 +29,18 @@ def clean_number_text(col: Column) -> Column:
     return strip_outer(F.regexp_replace(col, ",", ""))
 
 
-def parse_number(col: Column) -> Column:
+def parse_number(col: Column, strict: bool = False) -> Column:
     """Parse published text such as ``" 1,200.5 "`` to a double.
 
     Null stays null; text that is not a decimal number after cleaning, such as
-    ``(D)``, ``(NA)`` or an empty cell, becomes null.
+    ``(D)``, ``(NA)`` or an empty cell, becomes null, or with ``strict`` fails the query.
     """
     cleaned = clean_number_text(col)
-    return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.cast("double"))
+    parsed = F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.cast("double"))
+    if strict:
+        bad = col.isNotNull() & ~cleaned.rlike(DECIMAL_PATTERN)
+        parsed = F.when(bad, F.raise_error(F.concat(F.lit("not a number: "), col))).otherwise(parsed)
+    return parsed
 
 
 def is_unparsable(col: Column) -> Column:

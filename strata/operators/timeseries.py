@@ -89,6 +89,11 @@ def backward_log_growth(value: Column, order: str, keys: Sequence[str]) -> Colum
     return safe_log(value) - safe_log(F.lag(value, 1).over(w))
 
 
+def running_sum(value: Column, order: str, keys: Sequence[str]) -> Column:
+    """Sum of ``value`` over this and every earlier row of the series."""
+    return F.sum(value).over(series_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def positions(order: str, keys: Sequence[str]) -> Column:
     """0-based row position within each series."""
     return F.row_number().over(series_window(keys, order)) - F.lit(1)
