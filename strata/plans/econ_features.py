@@ -99,6 +99,13 @@ def feature_names(preset: str) -> list[str]:
     return names
 
 
+def measures_needed(preset: str) -> list[str]:
+    """Raw measures a preset reads (the consumption preset checks every remaining one)."""
+    if PRESETS[preset].target == "consumption":
+        return list(ECON_MEASURES)
+    return LEVELS + ["saving_rate_pct"]
+
+
 def ratio_columns(consumption_savings: bool) -> dict:
     """Savings and income composition ratios; zero or null divisors give null."""
     if consumption_savings:
@@ -150,6 +157,10 @@ def feature_table(series: DataFrame, preset: str) -> DataFrame:
     p = PRESETS[preset]
     names = feature_names(preset)
     df = raw_features(series, preset)
+    if p.keep_levels:
+        missing = [c for c in LEVELS if c not in df.columns]
+        if missing:
+            raise KeyError(f"series lacks measures {missing}")
     if p.target == "log_gdp":
         out = df.where(F.col(TARGET).isNotNull()).select("area_code", "Year", *names, TARGET)
         return out.na.fill(0.0, subset=[n for n in names if n not in ("is_recession", "is_recession_lag1")])

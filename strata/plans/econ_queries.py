@@ -30,6 +30,7 @@ from strata.plans.econ_features import (
     TARGET,
     feature_names,
     feature_table,
+    measures_needed,
 )
 from strata.sources import econ
 from strata.sources.tables import read_table
@@ -197,12 +198,12 @@ def lagged_rolling_growth_stats(spark: SparkSession, base_dir: str) -> DataFrame
 
 def forest_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 32-feature GDP forest table."""
-    return feature_table(econ.load_clean_series(spark, base_dir), "forest")
+    return feature_table(econ.load_clean_series(spark, base_dir, measures_needed("forest")), "forest")
 
 
 def lasso_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 45-feature Lasso table."""
-    return feature_table(econ.load_clean_series(spark, base_dir), "lasso")
+    return feature_table(econ.load_clean_series(spark, base_dir, measures_needed("lasso")), "lasso")
 
 
 def consumption_features(spark: SparkSession, base_dir: str) -> DataFrame:

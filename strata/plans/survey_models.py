@@ -28,7 +28,7 @@ IMPORTANCE_THRESHOLD = 0.08
 
 
 def _items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return item_matrix(survey.load_latest_students(spark, base_dir))
+    return item_matrix(survey.load_latest_students(spark, base_dir, DIFFICULTY_ITEMS))
 
 
 def pca_explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def _labelled(students: DataFrame) -> DataFrame:
 
 
 def item_importances(spark: SparkSession, base_dir: str, seed: int = 42) -> list[tuple[str, float]]:
-    latest = survey.load_latest_students(spark, base_dir)
+    latest = survey.load_latest_students(spark, base_dir, [survey.LABEL, *DIFFICULTY_ITEMS])
     split = train_test_assignment(latest, seed)
     data = _labelled(latest).select(
         "idstud", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in DIFFICULTY_ITEMS]
@@ -84,7 +84,7 @@ def important_item_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _logistic_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    latest = survey.load_latest_students(spark, base_dir)
+    latest = survey.load_latest_students(spark, base_dir, [survey.LABEL, *LOGISTIC_ITEMS])
     return _labelled(latest).select(
         "idstud", F.col("label").cast("int").alias("label"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LOGISTIC_ITEMS],

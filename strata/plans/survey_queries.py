@@ -16,6 +16,9 @@ from strata.sources import survey
 from strata.sources.schemas import BACKGROUND_ANSWERS, DIFFICULTY_ITEMS, SCHOOL_CODES, SCHOOLS
 from strata.sources.tables import read_table
 
+# The student-questionnaire part of the analysis variables.
+STUDENT_ANALYSIS = ["TOTWGTS", "IS18C_plan_capacity", "ASDAGE"] + BACKGROUND_ANSWERS + DIFFICULTY_ITEMS
+
 # The 34 analysis variables correlated per country.
 ANALYSIS_VARIABLES = (
     ["TOTWGTS", "IS18C_plan_capacity", "ASDAGE"]
@@ -46,7 +49,9 @@ def school_teacher_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def student_school_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest submissions with school teacher means and school-head answers attached."""
-    return survey.load_enriched(spark, base_dir).select(
+    enriched = survey.load_enriched(spark, base_dir, ["IS18C_plan_capacity", "TOTWGTS"],
+                                    ["country_code", "IP03_tech"])
+    return enriched.select(
         "idstud", "idschool", "country_code", "IS18C_plan_capacity", "IT05F_indiv", "IT06D_indep",
         "IP03_tech", "TOTWGTS",
     )
@@ -91,7 +96,7 @@ def student_train_test_split(spark: SparkSession, base_dir: str, seed: int = 42)
 
 def standardised_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """idstud and the 15 difficulty items (null as 0) standardised over all students."""
-    items = item_matrix(survey.load_latest_students(spark, base_dir))
+    items = item_matrix(survey.load_latest_students(spark, base_dir, DIFFICULTY_ITEMS))
     return standard_scale(items, DIFFICULTY_ITEMS)
 
 
@@ -112,26 +117,27 @@ def class_weights(labels: DataFrame, label: str = "label") -> DataFrame:
 
 def plan_capacity_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class-balancing weights of the planning-capacity label (null counted as class 0)."""
-    latest = survey.load_latest_students(spark, base_dir)
+    latest = survey.load_latest_students(spark, base_dir, [survey.LABEL])
     labels = latest.select(F.coalesce(F.col(survey.LABEL), F.lit(0)).alias("label"))
     return class_weights(labels).select(F.col("label").cast("int"), "rows", "weight")
 
 
 def difficulty_item_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlations of the 15 difficulty items, missing answers as 0, unrounded."""
-    items = item_matrix(survey.load_latest_students(spark, base_dir))
+    items = item_matrix(survey.load_latest_students(spark, base_dir, DIFFICULTY_ITEMS))
     return correlation_long(items, DIFFICULTY_ITEMS)
 
 
 def survey_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairwise-complete correlations of the 34 analysis variables per country, 2 digits."""
-    enriched = survey.load_enriched(spark, base_dir)
+    enriched = survey.load_enriched(spark, base_dir, STUDENT_ANALYSIS, ["country_code", *SCHOOL_CODES])
     return correlation_long(enriched, ANALYSIS_VARIABLES, ["country_code"], digits=2)
 
 
 def survey_column_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of the 34 analysis variables."""
-    return describe_columns(survey.load_enriched(spark, base_dir), ANALYSIS_VARIABLES)
+    enriched = survey.load_enriched(spark, base_dir, STUDENT_ANALYSIS, SCHOOL_CODES)
+    return describe_columns(enriched, ANALYSIS_VARIABLES)
 
 
 def survey_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,16 +24,17 @@ SERIES_KEY = ["area_code", "Year"]
 def latest_vintage_rows(raw: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """One raw row per (area_code, Year): the one from the latest vintage.
 
-    Written as a single hash aggregate of ``max(struct(vintage, ...))`` rather than a
-    window, so each task keeps only the best row per key seen so far (map-side partial
+    Written as one aggregate of ``max(struct(vintage, ...))`` rather than a window, so
+    each task keeps only the best row per key seen so far (map-side partial
     aggregation) and the shuffle carries at most one row per key per task. Exact
     repeats share a vintage and are identical, so ties cannot pick different values.
     A null or suppressed cell in the latest vintage stays as published there.
     """
     measures = ECON_MEASURES if measures is None else measures
-    payload = ["area_name"] + [m for m in measures if m in raw.columns]
+    name = ["area_name"] if "area_name" in raw.columns else []
+    payload = name + [m for m in measures if m in raw.columns]
     best = raw.groupBy(*SERIES_KEY).agg(F.max(F.struct("vintage", *payload)).alias("_r"))
-    return best.select("area_code", "_r.area_name", "Year", "_r.vintage",
+    return best.select("area_code", *[f"_r.{c}" for c in name], "Year", "_r.vintage",
                        *[f"_r.{c}" for c in payload if c != "area_name"])
 
 
@@ -50,15 +51,17 @@ def clean_series(raw: DataFrame, measures: list[str] | None = None) -> DataFrame
     return parse_measures(latest_vintage_rows(raw, measures), measures)
 
 
-def load_clean_series(spark: SparkSession, base_dir: str, measures: list[str] | None = None) -> DataFrame:
+def load_clean_series(spark: SparkSession, base_dir: str, measures: list[str] | None = None,
+                      with_name: bool = False) -> DataFrame:
     """Read ``econ_series`` under ``base_dir`` and return the clean series.
 
-    Only the requested measures are read from the file (column pruning reaches the scan).
+    Only the requested measures (and the area name when asked for) are read: the
+    latest-vintage aggregate packs its payload into a struct, which Catalyst cannot
+    prune afterwards, so the selection happens here, before the scan.
     """
     measures = ECON_MEASURES if measures is None else measures
-    raw = read_table(spark, base_dir, "econ_series").select(
-        "area_code", "area_name", "Year", "vintage", *measures
-    )
+    name = ["area_name"] if with_name else []
+    raw = read_table(spark, base_dir, "econ_series").select("area_code", *name, "Year", "vintage", *measures)
     return clean_series(raw, measures)
 
 

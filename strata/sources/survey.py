@@ -31,9 +31,11 @@ LABEL = "IS18C_plan_capacity"
 def latest_submissions(students: DataFrame) -> DataFrame:
     """One row per ``idstud``: its row with the latest ``submitted_at``.
 
-    A hash aggregate of ``max(struct(submitted_at, ...))``: tasks keep one candidate per
-    student before the shuffle, and the result does not depend on file or arrival
-    order. Rows equal in (idstud, submitted_at) are copies, so ties are harmless.
+    One aggregate of ``max(struct(submitted_at, ...))`` with partial aggregation: each
+    task keeps one candidate per student before the shuffle, and the result does not
+    depend on file or arrival order. Rows equal in (idstud, submitted_at) are copies,
+    so ties are harmless. (The struct buffer is variable-width, so Spark plans a
+    sort-based aggregate, which spills instead of failing on large partitions.)
     """
     payload = [c for c in students.columns if c not in ("idstud", "submitted_at")]
     best = students.groupBy("idstud").agg(F.max(F.struct("submitted_at", *payload)).alias("_r"))
@@ -42,8 +44,17 @@ def latest_submissions(students: DataFrame) -> DataFrame:
     )
 
 
-def load_latest_students(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_submissions(read_table(spark, base_dir, "students"))
+def load_latest_students(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest submission per student, reading only ``columns`` (all when None).
+
+    The latest-row aggregate packs its payload into a struct that Catalyst cannot
+    prune later, so the selection is applied before it, at the scan.
+    """
+    students = read_table(spark, base_dir, "students")
+    if columns is not None:
+        keep = ["idstud", "submitted_at"] + [c for c in columns if c not in ("idstud", "submitted_at")]
+        students = students.select(*keep)
+    return latest_submissions(students)
 
 
 def answer_violations(df: DataFrame) -> Column:
@@ -96,7 +107,8 @@ def school_level(teachers: DataFrame, schools: DataFrame) -> DataFrame:
     return means.join(schools, "idschool", "inner")
 
 
-def enrich(students_latest: DataFrame, teachers: DataFrame, schools: DataFrame) -> DataFrame:
+def enrich(students_latest: DataFrame, teachers: DataFrame, schools: DataFrame,
+           school_columns: list[str] | None = None) -> DataFrame:
     """Students joined to their school's teacher means and school-head answers.
 
     Students without both are dropped. The school-level side is joined first (it is
@@ -104,17 +116,21 @@ def enrich(students_latest: DataFrame, teachers: DataFrame, schools: DataFrame)
     broadcasts it only when its measured size is under a bound and otherwise salts the
     hot schools (one school may hold a large share of all students).
     """
-    per_school = school_level(teachers, schools)
+    school_cols = [c for c in (school_columns or SCHOOL_COLUMNS) if c != "idschool"]
+    per_school = school_level(teachers, schools.select("idschool", *school_cols))
     joined = join_dimension(students_latest.where(F.col("idschool").isNotNull()), per_school, "idschool")
-    school_cols = [c for c in SCHOOL_COLUMNS if c != "idschool"]
-    return joined.select(*STUDENT_COLUMNS, "IT05F_indiv", "IT06D_indep", *school_cols)
+    return joined.select(*students_latest.columns, "IT05F_indiv", "IT06D_indep", *school_cols)
 
 
-def load_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_enriched(spark: SparkSession, base_dir: str, student_columns: list[str] | None = None,
+                  school_columns: list[str] | None = None) -> DataFrame:
+    """Enriched students; column lists narrow what is read (all columns when None)."""
+    cols = None if student_columns is None else ["idschool"] + [c for c in student_columns if c != "idschool"]
     return enrich(
-        load_latest_students(spark, base_dir),
+        load_latest_students(spark, base_dir, cols),
         read_table(spark, base_dir, "teachers"),
         read_table(spark, base_dir, "schools"),
+        school_columns,
     )
 
 
