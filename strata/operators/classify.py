@@ -100,8 +100,14 @@ def tree_importances(df: DataFrame, features: Sequence[str], label: str, max_dep
     classes = label_values(df, label)
     data = index_labels(df, label, classes)
     data = VectorAssembler(inputCols=features, outputCol=FEATURES).transform(data).select(FEATURES, LABEL_INDEX)
+    data = data.cache()
+    # A deep tree has many nodes per level; more histogram memory per task lets each
+    # pass over the data split more of them, and cached node ids avoid re-walking the
+    # tree for every row at every level.
     tree = DecisionTreeClassifier(featuresCol=FEATURES, labelCol=LABEL_INDEX, impurity="gini",
-                                  maxDepth=max_depth, maxBins=max_bins, seed=seed)
+                                  maxDepth=max_depth, maxBins=max_bins, seed=seed,
+                                  maxMemoryInMB=2048, cacheNodeIds=True)
     model = tree.fit(data)
+    data.unpersist()
     imp = model.featureImportances.toArray()
     return [(f, float(imp[i])) for i, f in enumerate(features)]
