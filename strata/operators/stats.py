@@ -3,8 +3,8 @@
 Pairwise moments are accumulated per task as small matrices (the same map-side
 combine MLlib uses for Gramians) and summed with one tiny shuffle, so the cost grows
 with rows times columns squared but the shuffle does not grow with the data. Exact
-quantiles first collapse equal values, then walk the sorted distinct values of each
-group, so memory follows the number of distinct values, not rows.
+quantiles collapse equal values, then rank range-partitioned slices of the distinct
+values, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -175,36 +175,59 @@ def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarr
 
 
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], ranges: int | None = None) -> DataFrame:
     """Quantiles with linear interpolation at position ``p (n - 1)`` per group.
 
-    Equal values are collapsed first (one row per group and distinct value), then a
-    running count over the sorted distinct values locates each order statistic. Null
-    values are ignored. Returns one row per group with ``n`` and ``q{i}`` columns.
+    Exact and distributed: equal values are collapsed to (group, value, count), the
+    distinct values are range-partitioned over ``ranges`` tasks by (group, value), each
+    task ranks its slice, and a small table of per-slice counts turns local ranks into
+    global ones. No task holds more than its slice, however many rows a group has.
+    Null values are ignored. Returns one row per group with ``n`` and ``q{i}``.
     """
     g = list(group_cols)
+    spark = long.sparkSession
+    if ranges is None:
+        ranges = max(spark.sparkContext.defaultParallelism * 2,
+                     int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     counts = long.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*g).orderBy(value_col)
-    run = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run = run.withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))).withColumn("_prev", F.col("_cum") - F.col("_c"))
+    sliced = counts.repartitionByRange(ranges, *g, value_col).withColumn("_slice", F.spark_partition_id())
+    local = sliced.withColumn(
+        "_local",
+        F.sum("_c").over(Window.partitionBy("_slice", *g).orderBy(value_col)
+                         .rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    per_slice = sliced.groupBy(*g, "_slice").agg(F.sum("_c").alias("_sc"))
+    before = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        *g, "_slice",
+        F.coalesce(F.sum("_sc").over(before), F.lit(0)).alias("_off"),
+        F.sum("_sc").over(Window.partitionBy(*g)).alias("_n"),
+    )
+    # one row per (group, slice): bounded by slices times groups, broadcast to the slices
+    run = local.join(F.broadcast(offsets), [*g, "_slice"])
+    run = run.withColumn("_cum", F.col("_off") + F.col("_local")).withColumn("_prev", F.col("_cum") - F.col("_c"))
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         at_lo = (F.col("_prev") <= lo) & (lo < F.col("_cum"))
         at_hi = (F.col("_prev") <= hi) & (hi < F.col("_cum"))
-        run = run.withColumn(f"_frac{i}", pos - lo)
         aggs += [
             F.max(F.when(at_lo, F.col(value_col))).alias(f"_lo{i}"),
             F.max(F.when(at_hi, F.col(value_col))).alias(f"_hi{i}"),
-            F.first(f"_frac{i}").alias(f"_f{i}"),
+            F.first(pos - lo).alias(f"_f{i}"),
         ]
-    agg = run.groupBy(*g).agg(*aggs)
-    out = agg.select(*g, "n", *[
+    keep = None
+    for p in probs:
+        pos = F.lit(p) * (F.col("_n") - 1)
+        hit = ((F.col("_prev") <= F.floor(pos)) & (F.floor(pos) < F.col("_cum"))) | (
+            (F.col("_prev") <= F.ceil(pos)) & (F.ceil(pos) < F.col("_cum")))
+        keep = hit if keep is None else keep | hit
+    agg = run.where(keep).groupBy(*g).agg(*aggs)
+    return agg.select(*g, "n", *[
         (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
         for i in range(len(probs))
     ])
-    return out
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

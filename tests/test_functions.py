@@ -65,3 +65,22 @@ def test_repeated_headers(spark):
     assert df.columns == ["Year", "a", "b", "a.1"]
     rows = df.orderBy("Year").collect()
     assert rows[0]["b"] == "x, y" and rows[1]["a"] is None and rows[1]["a.1"] == 4
+
+
+def test_exact_quantiles_match_numpy_across_slices(spark):
+    import numpy as np
+
+    from strata.operators.stats import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    a = np.round(rng.normal(size=500), 2)  # many ties after rounding
+    b = rng.exponential(size=37)
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("a", None), ("c", None), ("d", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ranges=7).collect()}
+    for key, vals in (("a", a), ("b", b), ("d", np.array([5.0]))):
+        r = out[key]
+        assert r.n == len(vals)
+        for i, p in enumerate([0.25, 0.5, 0.75]):
+            assert r[f"q{i}"] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
+    assert "c" not in out
