@@ -63,7 +63,7 @@ class LogisticFit:
 
 
 def fit_balanced_logistic(df: DataFrame, features: Sequence[str], label: str, C: float = 1.0,
-                          max_iter: int = 1000, tol: float = 1e-12) -> LogisticFit:
+                          max_iter: int = 1000, tol: float = 1e-10) -> LogisticFit:
     """Multinomial logistic regression with class-balanced weights and L2 strength ``C``."""
     features = list(features)
     classes = label_values(df, label)

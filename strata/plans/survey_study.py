@@ -78,6 +78,19 @@ def survey_classification_by_country(spark: SparkSession, base_dir: str, seed: i
     )
 
 
+def country_accuracy(predictions: DataFrame) -> DataFrame:
+    """Share of correct predictions per country on its train and its test students."""
+    return predictions.groupBy("country_code", "split").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
+    )
+
+
+def survey_country_accuracy(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Train and test accuracy of each country's balanced logistic model."""
+    return country_accuracy(country_predictions(prepared_students(spark, base_dir, seed)))
+
+
 def run_survey_study(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 42) -> dict[str, str]:
     """Batch job: the whole per-country study written under ``output_dir``."""
     names = ["correlations", "component_scores", "explained_variance", "tree_importances",
@@ -115,9 +128,7 @@ def run_survey_study(spark: SparkSession, input_dir: str, output_dir: str, seed:
 
     country_predictions(data).write.mode("overwrite").parquet(paths["predictions"])
     preds = spark.read.parquet(paths["predictions"])
-    preds.groupBy("country_code", "split").agg(
-        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy")
-    ).write.mode("overwrite").parquet(paths["accuracy"])
+    country_accuracy(preds).write.mode("overwrite").parquet(paths["accuracy"])
     classification_report(preds.where(F.col("split") == "test"), ["country_code"], "label", "predicted").write.mode(
         "overwrite").parquet(paths["report"])
     return paths

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,14 +14,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; a job never invents a machine-local folder,
-    because executors on other hosts could not see it.
+    Read from ``spark.checkpoint.dir``. On a cluster it must be set: executors on other
+    hosts cannot see a machine-local folder. Only a single-machine (``local``) session
+    without the setting gets a new temporary folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="strata-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

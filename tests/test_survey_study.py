@@ -19,3 +19,11 @@ def test_country_reports_obey_their_laws(spark, sf001):
         vals = g[["precision", "recall", "f1"]].to_numpy(dtype=float)
         vals = vals[~np.isnan(vals)]
         assert ((vals >= 0) & (vals <= 1)).all()
+
+
+def test_country_accuracy_matches_report(spark, sf001):
+    acc = st.survey_country_accuracy(spark, sf001).toPandas()
+    report = st.survey_classification_by_country(spark, sf001).toPandas()
+    test_acc = acc[acc["split"] == "test"].set_index("country_code")["accuracy"]
+    rep_acc = report[report["label"] == "accuracy"].set_index("country_code")["f1"]
+    assert np.allclose(test_acc.sort_index(), rep_acc.sort_index())
