@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the regional-accounts reports.
+"""Expected-result SQL (DuckDB dialect) for the regional-accounts reports.
 
 Each constant states what one report returns, independently of the Spark code, over
 views named after the raw tables. Tests run these with DuckDB and compare results.

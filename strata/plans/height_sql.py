@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the height reports that SQL can state."""
+"""Expected-result SQL (DuckDB dialect) for the height reports that SQL can state."""
 
 from __future__ import annotations
 

@@ -29,6 +29,6 @@ CASES = [
 
 @pytest.mark.parametrize("fn,ref,keys", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, fn, ref, keys, folder):
+def test_matches_expected_sql(spark, data_root, fn, ref, keys, folder):
     base = f"{data_root}/{folder}"
     check(fn(spark, base), base, ref, keys)

@@ -27,7 +27,7 @@ def test_distribution_values():
     (q.height_simple_ols_by_site, sql.HEIGHT_SIMPLE_OLS_BY_SITE_SQL, ["site_id"]),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, fn, ref, keys, folder):
+def test_matches_expected_sql(spark, data_root, fn, ref, keys, folder):
     base = f"{data_root}/{folder}"
     check(fn(spark, base), base, ref, keys, rtol=1e-8, atol=1e-10)
 
