@@ -66,3 +66,50 @@ def test_table_widths(spark, sf001):
     cons = q.consumption_features(spark, sf001)
     assert len(cons.columns) == 2 + 31 + 1
     assert cons.where("prediction_target IS NULL").count() == 0
+
+
+def test_expanding_folds_follow_the_fold_rule(spark, sf001):
+    from strata.operators.lasso import expanding_fold_bounds
+
+    folds = q.expanding_time_folds(spark, sf001).toPandas()
+    train = q.lasso_features(spark, sf001).where("Year <= 2014").select("area_code", "Year").toPandas()
+    for area, years in train.groupby("area_code")["Year"]:
+        years = sorted(years)
+        got = folds[folds.area_code == area]
+        if len(years) < 6:
+            assert got.empty
+            continue
+        for i, (start, end) in enumerate(expanding_fold_bounds(len(years))):
+            f = got[got.fold == i]
+            assert sorted(f[f.role == "test"]["Year"]) == years[start:end]
+            assert sorted(f[f.role == "train"]["Year"]) == years[:start]
+
+
+def test_robust_scaling_matches_numpy(spark, sf001):
+    names = feature_names("forest")
+    table = q.forest_features(spark, sf001).toPandas()
+    scaled = q.robust_feature_scaling(spark, sf001).toPandas()
+    for area in sorted(table["area_code"].unique())[:5]:
+        rows = table[table.area_code == area]
+        train = rows[rows.Year <= 2014]
+        got = scaled[scaled.area_code == area].pivot(index="Year", columns="feature", values="scaled")
+        for f in names[:12] + names[-4:]:
+            q25, q50, q75 = np.quantile(train[f].astype(float), [0.25, 0.5, 0.75])
+            iqr = q75 - q25 if q75 - q25 != 0 else 1.0
+            want = (rows.set_index("Year")[f].astype(float) - q50) / iqr
+            assert np.allclose(got[f].sort_index(), want.sort_index(), rtol=1e-9, atol=1e-12), (area, f)
+
+
+def test_approximate_quartiles_respect_the_rank_bound(spark, sf001):
+    approx = q.approx_robust_feature_scaling(spark, sf001).toPandas().set_index("feature")
+    train = q.forest_features(spark, sf001).where("Year <= 2014").toPandas()
+    n = len(train)
+    for f in feature_names("forest"):
+        values = np.sort(train[f].astype(float).to_numpy())
+        for col, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            v = approx.loc[f, col]
+            assert v in set(values)
+            below = np.searchsorted(values, v, side="left")
+            upto = np.searchsorted(values, v, side="right")
+            assert below - 0.01 * n <= p * n <= upto + 0.01 * n, (f, col)
+        assert approx.loc[f, "q25"] <= approx.loc[f, "q50"] <= approx.loc[f, "q75"]
