@@ -113,3 +113,56 @@ def test_approximate_quartiles_respect_the_rank_bound(spark, sf001):
             upto = np.searchsorted(values, v, side="right")
             assert below - 0.01 * n <= p * n <= upto + 0.01 * n, (f, col)
         assert approx.loc[f, "q25"] <= approx.loc[f, "q50"] <= approx.loc[f, "q75"]
+
+
+def _pandas_consumption(series: pd.DataFrame) -> pd.DataFrame:
+    """Consumption features of one area written directly in pandas (rows sorted by Year)."""
+    from strata.plans.econ_features import LEVELS
+    from strata.sources.schemas import ECON_MEASURES
+
+    s = series.sort_values("Year").reset_index(drop=True)
+
+    def div(a, b):
+        return a / b.where(b != 0)
+
+    out = pd.DataFrame({"Year": s["Year"]})
+    for m in ["personal_income", "personal_consumption", "wages_and_salaries", "compensation_of_employees",
+              "gdp", "disposable_personal_income"]:
+        f = s[m].ffill()
+        prev = f.shift(1)
+        out[f"{m}_growth"] = np.round(div(f, prev) - 1, 3)
+    out["savings_rate"] = np.round(div(s["wages_and_salaries"] - s["personal_consumption"], s["wages_and_salaries"]), 3)
+    out["wage_ratio"] = np.round(div(s["wages_and_salaries"], s["personal_income"]), 3)
+    out["transfer_dependency"] = np.round(div(s["transfer_receipts"], s["personal_income"]), 3)
+    out["pce_share"] = np.round(div(s["personal_consumption"], s["gdp"]), 3)
+    out["tax_ratio"] = np.round(div(s["personal_current_taxes"], s["personal_income"]), 3)
+    for m in ["wages_and_salaries", "personal_consumption", "gdp"]:
+        g = out[f"{m}_growth"]
+        out[f"{m}_growth_rmean3"] = np.round(g.rolling(3, min_periods=2).mean(), 3)
+        out[f"{m}_growth_rstd3"] = np.round(g.rolling(3, min_periods=2).std(), 3)
+        out[f"{m}_growth_trend_dev"] = g - out[f"{m}_growth_rmean3"]
+    for c in ["wages_and_salaries_growth", "disposable_personal_income_growth", "personal_consumption_growth",
+              "savings_rate", "transfer_dependency"]:
+        out[f"{c}_lag1"] = out[c].shift(1)
+        out[f"{c}_lag2"] = out[c].shift(2)
+    out["is_recession"] = (out["gdp_growth"] < 0).astype(int)
+    out["prediction_target"] = out["personal_consumption_growth"].shift(-1)
+    for m in ECON_MEASURES:
+        if m not in LEVELS:
+            out[m] = s[m]
+    out = out.dropna()
+    out["prediction_target"] = out["personal_consumption_growth"].shift(-1)
+    return out.dropna(subset=["prediction_target"])
+
+
+def test_consumption_table_matches_pandas(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    got = q.consumption_features(spark, base).toPandas()
+    series = econ.load_clean_series(spark, base).toPandas()
+    names = feature_names("consumption")
+    for area in sorted(series["area_code"].unique())[:10]:
+        want = _pandas_consumption(series[series.area_code == area]).set_index("Year")
+        have = got[got.area_code == area].set_index("Year").sort_index()
+        assert list(have.index) == list(want.index), area
+        for c in names + ["prediction_target"]:
+            assert np.allclose(have[c].astype(float), want[c].astype(float), rtol=1e-9, atol=1e-12), (area, c)
