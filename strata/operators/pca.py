@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.distributions import chi2_quantile
-from strata.operators.stats import covariance_matrix
+from strata.operators.stats import covariance_matrix, pairwise_moments
 
 
 @dataclass
@@ -56,17 +56,15 @@ class PcaModel:
         return expr
 
 
-def fit_pca(df: DataFrame, cols: Sequence[str], variance: float = 0.85) -> PcaModel:
-    """Fit components of the standardised columns (population sd; constant columns only centred).
+def _from_covariance(cols: list[str], n: int, mean: np.ndarray, cov: np.ndarray, variance: float) -> PcaModel:
+    """Components of the standardised columns from their sample covariance.
 
-    Each component is signed so that its largest-magnitude loading is positive.
+    Columns are scaled by their population sd (a constant column only centred); each
+    component is signed so that its largest-magnitude loading is positive.
     """
-    cols = list(cols)
-    n, mean, cov = covariance_matrix(df, cols)
     sd = np.sqrt(np.clip(np.diag(cov) * (n - 1) / n, 0.0, None))
     scale = np.where(sd > 0, sd, 1.0)
-    cov_z = cov / np.outer(scale, scale)
-    vals, vecs = np.linalg.eigh(cov_z)
+    vals, vecs = np.linalg.eigh(cov / np.outer(scale, scale))
     order = np.argsort(vals)[::-1]
     vals, vecs = np.clip(vals[order], 0.0, None), vecs[:, order]
     for c in range(vecs.shape[1]):
@@ -76,6 +74,40 @@ def fit_pca(df: DataFrame, cols: Sequence[str], variance: float = 0.85) -> PcaMo
     return PcaModel(cols, mean, scale, vals, vecs, n, variance)
 
 
+def fit_pca(df: DataFrame, cols: Sequence[str], variance: float = 0.85) -> PcaModel:
+    """Fit components of the standardised columns of ``df``."""
+    cols = list(cols)
+    n, mean, cov = covariance_matrix(df, cols)
+    return _from_covariance(cols, n, mean, cov, variance)
+
+
+def fit_pca_by_group(df: DataFrame, cols: Sequence[str], group_col: str,
+                     variance: float = 0.85) -> dict[object, PcaModel]:
+    """One component model per group from a single distributed moment aggregate.
+
+    Only groups x p x p moment rows reach the driver, however many rows a group has.
+    """
+    cols = list(cols)
+    idx = {c: i for i, c in enumerate(cols)}
+    p = len(cols)
+    acc: dict[object, dict] = {}
+    rows = pairwise_moments(df, cols, [group_col]).select(group_col, "col_a", "col_b", "n", "sa", "sab").collect()
+    for r in rows:
+        g = acc.setdefault(r[group_col], {"sab": np.zeros((p, p)), "sa": np.zeros(p), "n": 0})
+        i, j = idx[r["col_a"]], idx[r["col_b"]]
+        g["sab"][i, j] = r["sab"]
+        if i == j:
+            g["sa"][i] = r["sa"]
+            g["n"] = int(r["n"])
+    models = {}
+    for key, g in acc.items():
+        if g["n"] >= 2:
+            mean = g["sa"] / g["n"]
+            cov = (g["sab"] - g["n"] * np.outer(mean, mean)) / (g["n"] - 1)
+            models[key] = _from_covariance(cols, g["n"], mean, cov, variance)
+    return models
+
+
 def explained_variance_table(spark, model: PcaModel) -> DataFrame:
     rows = [(i + 1, float(r), float(c), i + 1 <= model.k)
             for i, (r, c) in enumerate(zip(model.ratio, model.cumulative))]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.classify import fit_balanced_logistic, predict_classes, tree_importances
 from strata.operators.metrics import classification_report
-from strata.operators.pca import explained_variance_table, fit_pca, scores_long
+from strata.operators.pca import explained_variance_table, fit_pca, fit_pca_by_group, scores_long
 from strata.operators.scaling import standard_scale, standard_stats
 from strata.operators.stats import correlation_long
 from strata.plans.survey_models import IMPORTANCE_THRESHOLD, LOGISTIC_ITEMS
@@ -69,6 +69,17 @@ def country_predictions(data: DataFrame) -> DataFrame:
     return out
 
 
+def survey_country_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance share, running total and kept flag of each item component, per country."""
+    data = prepared_students(spark, base_dir).select("country_code", *DIFFICULTY_ITEMS)
+    models = fit_pca_by_group(data, DIFFICULTY_ITEMS, "country_code")
+    rows = [(code, i + 1, float(r), float(c), i + 1 <= m.k)
+            for code, m in sorted(models.items()) for i, (r, c) in enumerate(zip(m.ratio, m.cumulative))]
+    return spark.createDataFrame(
+        rows, "country_code string, component int, ratio double, cumulative double, kept boolean"
+    )
+
+
 def survey_classification_by_country(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Per-country classification report of the balanced logistic model on held-out students."""
     preds = country_predictions(prepared_students(spark, base_dir, seed))

@@ -27,3 +27,19 @@ def test_country_accuracy_matches_report(spark, sf001):
     test_acc = acc[acc["split"] == "test"].set_index("country_code")["accuracy"]
     rep_acc = report[report["label"] == "accuracy"].set_index("country_code")["f1"]
     assert np.allclose(test_acc.sort_index(), rep_acc.sort_index())
+
+
+def test_country_components_match_numpy(spark, sf001):
+    from strata.sources.schemas import DIFFICULTY_ITEMS
+
+    got = st.survey_country_components(spark, sf001).toPandas()
+    data = st.prepared_students(spark, sf001).select("country_code", *DIFFICULTY_ITEMS).toPandas()
+    for code, g in data.groupby("country_code"):
+        x = g[DIFFICULTY_ITEMS].to_numpy(float)
+        sd = x.std(axis=0)
+        z = (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0)
+        vals = np.sort(np.clip(np.linalg.eigvalsh(np.cov(z, rowvar=False)), 0, None))[::-1]
+        mine = got[got.country_code == code].sort_values("component")
+        assert np.allclose(mine["ratio"], vals / vals.sum(), atol=1e-9)
+        k = int(np.nonzero(np.cumsum(vals / vals.sum()) > 0.85)[0][0]) + 1
+        assert mine["kept"].sum() == k
