@@ -27,7 +27,6 @@ from strata.plans.econ_features import (
     KEYS,
     ORDER,
     ROLLING_MEASURES,
-    TARGET,
     feature_names,
     feature_table,
     measures_needed,
@@ -265,7 +264,3 @@ def naive_forecast_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     df = _naive_forecast(spark, base_dir).withColumn("residual", F.col("actual") - F.col("predicted"))
     return df.withColumns({"direction": direction(F.col("residual")), "label": signed_label(F.col("residual"))})
 
-
-__all__ = [
-    "TARGET",
-]
