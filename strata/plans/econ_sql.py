@@ -226,3 +226,26 @@ r AS (
 )
 SELECT c_mktsegment, t, revenue, growth, rmean3, rstd3, growth - rmean3 AS trend_dev, next_log_growth FROM r
 """
+
+
+def _latest_rows_sql(cols: list[str], with_name: bool) -> str:
+    parsed = ", ".join(f"{_parsed(c)} AS {c}" for c in cols)
+    name = "area_name, " if with_name else ""
+    return f"""
+    SELECT area_code, {name}"Year", vintage, {parsed}
+    FROM (SELECT *, row_number() OVER (PARTITION BY area_code, "Year" ORDER BY vintage DESC) AS rn
+          FROM econ_series)
+    WHERE rn = 1"""
+
+
+def _all_measures() -> list[str]:
+    from strata.sources.schemas import ECON_MEASURES
+
+    return list(ECON_MEASURES)
+
+
+ECON_SERIES_INGEST_SQL = _latest_rows_sql(_all_measures(), with_name=True)
+
+ECON_VINTAGE_STREAM_SQL = _latest_rows_sql(
+    ["gdp", "personal_income", "personal_consumption", "wages_and_salaries"], with_name=False
+)

@@ -137,3 +137,30 @@ r AS (
 )
 SELECT * FROM r WHERE rows > 0
 """
+
+_ITEM_RULES = " AND ".join(f"({c} IS NULL OR {c} BETWEEN 1 AND 4)" for c in DIFFICULTY_ITEMS)
+_BACKGROUND_RULES = " AND ".join(
+    f"({c} IS NULL OR {c} BETWEEN 0 AND 6)" for c in BACKGROUND_ANSWERS if c != "SEX_female"
+)
+
+STUDENT_RESPONSE_INGEST_SQL = f"""
+WITH {LATEST_STUDENTS}
+SELECT idstud, idschool, submitted_at, received_at, TOTWGTS, ASDAGE, IS18C_plan_capacity, IS17A, IS17C, IS17E, IS25A
+FROM latest
+WHERE {_ITEM_RULES}
+  AND (IS18C_plan_capacity IS NULL OR IS18C_plan_capacity BETWEEN 1 AND 3)
+  AND (SEX_female IS NULL OR SEX_female IN (0, 1))
+  AND {_BACKGROUND_RULES}
+  AND (ASDAGE IS NULL OR ASDAGE BETWEEN 5 AND 25)
+  AND (TOTWGTS IS NULL OR TOTWGTS > 0)
+"""
+
+STUDENT_SUBMISSION_STREAM_SQL = f"""
+WITH {LATEST_STUDENTS}
+SELECT idstud, idschool, submitted_at, received_at, IS18C_plan_capacity, IS17A FROM latest
+"""
+
+SCHOOL_RESPONSE_COUNTS_STREAM_SQL = """
+SELECT idschool, CAST(submitted_at AS DATE) AS day, count(DISTINCT idstud) AS students
+FROM students WHERE idschool IS NOT NULL GROUP BY 1, 2
+"""

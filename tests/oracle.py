@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -36,12 +37,19 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
             ok = np.isclose(x, y, rtol=rtol, atol=atol, equal_nan=True)
             assert ok.all(), f"value mismatch in {c}:\n{a[~ok].head()}\n{e[~ok].head()}"
         else:
-            xa = av.astype(object).where(av.notna(), None).tolist()
-            ye = ev.astype(object).where(ev.notna(), None).tolist()
+            xa = [_plain(v) for v in av.astype(object).where(av.notna(), None).tolist()]
+            ye = [_plain(v) for v in ev.astype(object).where(ev.notna(), None).tolist()]
             bad = [i for i, (p, q) in enumerate(zip(xa, ye)) if str(p) != str(q)]
             assert not bad, f"mismatch in {c} at rows {bad[:5]}: {[xa[i] for i in bad[:5]]} vs {[ye[i] for i in bad[:5]]}"
 
 
+def _plain(value):
+    """Dates and timestamps as one comparable text form (engines return different types)."""
+    if isinstance(value, (datetime.date, datetime.datetime, pd.Timestamp)):
+        return pd.Timestamp(value).isoformat()
+    return value
+
+
 def check(spark_df, base_dir: str, sql: str, keys: list[str], **tol) -> None:
     actual = spark_df.toPandas()
     expected = duck(base_dir, sql)
