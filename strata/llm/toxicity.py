@@ -1,9 +1,9 @@
 """Toxicity scores from weak supervision.
 
 Many voters, each a word or a word beginning that insulting texts use, vote on a bounded
-sample of labelled texts. A generative model of the votes estimates how reliable and how
-correlated the voters are and gives each text a posterior chance of being toxic; a linear
-classifier trained on those chances then scores every document.
+sample of labelled texts, and so do the labels. A generative model of the votes estimates how
+reliable and how correlated the voters are and gives each text a posterior chance of being
+toxic; a linear classifier trained on those chances then scores every document.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ LABELLED_ROWS = 20_000
 VOTERS = 64
 TERMS = 400
 MIN_TEXTS = 3
+LABEL_TRUST = 0.95
+#: Correlation, given the class, from which voters share a voice.
+CORRELATED = 0.3
 MIN_LIFT = 50
 
 
@@ -57,36 +60,32 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
 
 
-def label_posteriors(votes: np.ndarray, fired_toxic: np.ndarray, fired_clean: np.ndarray, prior: float) -> np.ndarray:
-    """Chance that each row is toxic, from votes alone.
+def label_posteriors(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Chance that each row is toxic, from the votes and its own label.
 
-    ``votes`` (rows x voters) tells who fired; the rates start from the given ones. Rounds of
-    expectation maximisation re-estimate each voter's rate in either class. Voters that fire
-    together more than their rates explain share one voice.
+    ``votes`` (rows x voters) tells who fired; the others abstain. The label is one more voter, right with chance
+    ``LABEL_TRUST``. Rounds of expectation maximisation re-estimate each voter's rate in either
+    class. Voters that fire together more than their rates explain share one voice.
     """
-    posterior = None
+    trust = np.log(LABEL_TRUST / (1 - LABEL_TRUST)) * (2 * labels - 1)
+    posterior = np.where(labels == 1, LABEL_TRUST, 1 - LABEL_TRUST)
     for _ in range(25):
-        weight = np.ones(votes.shape[1])
-        if posterior is not None:
-            share = posterior.sum()
-            fired_toxic = (posterior @ votes + 0.5) / (share + 1)
-            fired_clean = ((1 - posterior) @ votes + 0.05) / (len(votes) - share + 1)
-            prior = (share + 1) / (len(votes) + 2)
-            surprise = votes - np.outer(posterior, fired_toxic) - np.outer(1 - posterior, fired_clean)
-            spread = np.sqrt((surprise**2).sum(axis=0)) + 1e-9
-            together = np.clip((surprise.T @ surprise) / np.outer(spread, spread), 0, 1)
-            weight = 1 / np.where(together > 0.3, together, 0).sum(axis=1).clip(1)
+        share = posterior.sum()
+        fired_toxic = (posterior @ votes + 0.5) / (share + 1)
+        fired_clean = ((1 - posterior) @ votes + 0.05) / (len(votes) - share + 1)
+        surprise = votes - np.outer(posterior, fired_toxic) - np.outer(1 - posterior, fired_clean)
+        spread = np.sqrt((surprise**2).sum(axis=0)) + 1e-9
+        together = np.clip((surprise.T @ surprise) / np.outer(spread, spread), 0, 1)
+        weight = 1 / np.where(together > CORRELATED, together, 0).sum(axis=1).clip(1)
         gain = np.log(fired_toxic / fired_clean) * weight
-        loss = np.log((1 - fired_toxic) / (1 - fired_clean)) * weight
-        odds = np.log(prior / (1 - prior)) + votes @ gain + (1 - votes) @ loss
-        updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        if posterior is not None and np.abs(updated - posterior).max() < 1e-4:
-            return updated
-        posterior = updated
+        odds = np.log(share / (len(votes) - share)) + trust + votes @ gain
+        before, posterior = posterior, 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        if np.abs(before - posterior).max() < 1e-4:
+            break
     return posterior
 
 
-def fit_linear(features: np.ndarray, targets: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray, float]:
+def fit_linear(features: np.ndarray, targets: np.ndarray, penalty: float = 0.1) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets, by Newton steps with an L2 penalty on the weights."""
     design = np.column_stack([features, np.ones(len(features))])
     keep = np.full(design.shape[1], penalty)
@@ -129,19 +128,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(place[t] for t in text_terms(text) & place.keys()) for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["found"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)], ["found", "toxic"])
 
-    found = sample.mapInArrow(held, "found array<int>").toPandas()["found"]
-    features = np.zeros((len(found), len(place)))
-    for row, at in enumerate(found):
+    votes = sample.mapInArrow(held, "found array<int>, toxic int").toPandas()
+    features = np.zeros((len(votes), len(place)))
+    for row, at in enumerate(votes["found"]):
         features[row, at] = 1
-    top = slice(0, VOTERS)
-    posterior = label_posteriors(
-        features[:, top],
-        ((terms["toxic"] + 0.5) / (sizes[1] + 1)).to_numpy()[top],
-        ((terms["clean"] + 0.05) / (sizes[0] + 1)).to_numpy()[top],
-        sizes[1] / (sizes[0] + sizes[1]),
-    )
+    posterior = label_posteriors(features[:, :VOTERS], votes["toxic"].to_numpy())
     weights, bias = fit_linear(features, posterior)
     return ToxicityModel(dict(zip(terms["term"], weights.tolist(), strict=True)), bias)
 
