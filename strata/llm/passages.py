@@ -2,7 +2,8 @@
 
 Each task hashes the windows of its own documents and settles repeats among them at once, so
 a passage shared by very many documents leaves a task as one entry. What is left travels in
-packed arrays, one row per task and hash range, and each range is settled in one place.
+packed arrays, one row per sender and hash range; each range is settled in one place and
+answers its senders the same way.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ from strata.llm.common import text_bytes
 
 WINDOW_WORDS = 13
 #: Words a task gathers before it settles them and sends the rest on.
-GATHERED_WORDS = 3_000_000
+GATHERED_WORDS = 2_000_000
 #: Text behind one hash range, on average.
 RANGE_BYTES = 16 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WHITE_SPACE = re.compile(rb"([\x20\x09-\x0D]+)")
 
@@ -74,18 +76,17 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-RANGE_SCHEMA = pa.schema(
-    [("hash_range", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary()), ("hashes", pa.binary())]
-)
+WINDOWS = "sender long, hash_range int, docs binary, counts binary, starts binary, hashes binary"
+ANSWERS = "sender long, docs binary, starts binary"
 
 
 def _send_windows(size: int, ranges: int):
-    """Per task: rows (hash range, documents, windows per document, their starts, their hashes).
+    """Per sender: rows (hash range, documents, windows per document, their starts, their hashes).
 
     A zero hash marks a window that a smaller document of the same task already holds.
     """
 
-    def settle(docs: list[int], hashed: list[np.ndarray]) -> pa.RecordBatch:
+    def settle(sender: int, docs: list[int], hashed: list[np.ndarray]) -> pa.RecordBatch:
         order = sorted(range(len(docs)), key=docs.__getitem__)
         docs, hashed = np.array(docs, np.int64)[order], [hashed[i] for i in order]
         lengths = np.array([len(h) for h in hashed])
@@ -100,12 +101,14 @@ def _send_windows(size: int, ranges: int):
                 counts = np.bincount(owner[at], minlength=len(docs))
                 held = np.flatnonzero(counts)
                 parts = (docs[held], counts[held].astype(np.uint32), starts[at], flat[at])
-                rows.append((number, *map(_pack, parts)))
-        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), RANGE_SCHEMA, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, schema=RANGE_SCHEMA)
+                rows.append((sender, number, *map(_pack, parts)))
+        types = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["sender", "hash_range", "docs", "counts", "starts", "hashes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, docs, hashed, gathered = WordHashes(), [], [], 0
+        sender = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = text.as_py().split()
@@ -116,26 +119,42 @@ def _send_windows(size: int, ranges: int):
                 hashed.append(window_hashes(values, size))
                 gathered += len(words)
                 if gathered >= GATHERED_WORDS:
-                    yield settle(docs, hashed)
-                    docs, hashed, gathered = [], [], 0
+                    yield settle(sender, docs, hashed)
+                    sender, docs, hashed, gathered = sender + 1, [], [], 0
         if docs:
-            yield settle(docs, hashed)
+            yield settle(sender, docs, hashed)
 
     return run
 
 
+def _columns(table: pa.Table, **kinds: str) -> list[list[np.ndarray]]:
+    return [[_unpack(v, kind) for v in table.column(name).to_pylist()] for name, kind in kinds.items()]
+
+
 def _settle_range(table: pa.Table) -> pa.Table:
-    """(doc_id, starts) of the windows of one hash range that a smaller document holds."""
-    parts = {c: [_unpack(v, k) for v in table.column(c).to_pylist()] for c, k in
-             (("docs", "<i8"), ("counts", "<u4"), ("starts", "<u4"), ("hashes", "<u8"))}
-    docs, counts, starts, hashes = (np.concatenate(parts[c]) for c in ("docs", "counts", "starts", "hashes"))
-    docs = np.repeat(docs, counts)
+    """Answer each sender with its windows of one hash range that a smaller document holds."""
+    docs, counts, starts, hashes = _columns(table, docs="<i8", counts="<u4", starts="<u4", hashes="<u8")
+    sizes = [len(s) for s in starts]
+    docs = np.repeat(np.concatenate(docs), np.concatenate(counts))
+    starts, hashes = np.concatenate(starts), np.concatenate(hashes)
     lost = (hashes == 0) | _held_earlier(hashes, docs)
-    docs, starts = docs[lost], starts[lost]
+    answers = [
+        (sender, _pack(docs[at][lost[at]]), _pack(starts[at][lost[at]]))
+        for sender, at in zip(table.column("sender").to_pylist(), np.split(np.arange(len(docs)), np.cumsum(sizes)[:-1]), strict=True)
+        if lost[at].any()
+    ]
+    return pa.table([list(c) for c in zip(*answers, strict=True)] or [[], [], []], schema=pa.schema(
+        [("sender", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary())]
+    ))
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """(doc_id, starts) from all answers to one sender."""
+    docs, starts = map(np.concatenate, _columns(table, docs="<i8", starts="<u4"))
     order = np.argsort(docs, kind="stable")
     docs, starts = docs[order], starts[order]
-    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-    blobs = [s.tobytes() for s in np.split(starts, first[1:])] if len(docs) else []
+    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+    blobs = [s.tobytes() for s in np.split(starts, first[1:])]
     return pa.table({"doc_id": pa.array(docs[first], pa.int64()), "starts": pa.array(blobs, pa.binary())})
 
 
@@ -143,10 +162,10 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     """(doc_id, starts): for each document, packed starts of the windows that a smaller doc_id holds too."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, size // RANGE_BYTES)
-    sent = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(
-        _send_windows(window_words, ranges), "hash_range int, docs binary, counts binary, starts binary, hashes binary"
-    )
-    return sent.groupBy("hash_range").applyInArrow(_settle_range, "doc_id long, starts binary")
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    sent = texts.mapInArrow(_send_windows(window_words, ranges), WINDOWS)
+    answers = sent.groupBy("hash_range").applyInArrow(_settle_range, ANSWERS)
+    return answers.groupBy("sender").applyInArrow(_by_document, "doc_id long, starts binary")
 
 
 def cut_words(text: bytes, covered: np.ndarray) -> bytes:
