@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from strata.llm.common import lower_ascii, staged, text_bytes
 
 
+#: Bytes of a text that take part in choosing splitters.
+SPLITTER_BYTES = 64
+
+
 def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays([batch.column(0), lower_ascii(batch.column(1))], ["doc_id", "content"])
@@ -39,19 +43,23 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are identical after lower-casing A-Z.
 
     Sampled splitters range-partition the texts, each partition is sorted (spilling to disk
-    when it must), and every text is compared in full with its neighbour. The document id
-    breaks ties in the sort, so a text held by very many documents spreads over partitions;
-    the runs at partition edges are then joined up by their digest.
+    when it must), and every text is compared in full with its neighbour. The splitters hold
+    the beginning of a text, its digest and the document id: they stay small for the driver
+    that samples them, and a text held by very many documents spreads over partitions. The
+    runs at partition edges are then joined up by their digest.
 
     Returns (doc_id, first_id, last_id, group_size, text_sha256), one row per input row, with
     the smallest and largest doc_id of the group. A null text equals an empty one. Columns
     other than doc_id and text are ignored; an empty table gives an empty result.
     """
     content = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(_lowered, "doc_id long, content binary")
+    keyed = content.select(
+        "*", F.substring("content", 1, SPLITTER_BYTES).alias("head"), F.sha2("content", 256).alias("text_sha256")
+    )
     rows = staged(
-        content.repartitionByRange("content", "doc_id")
-        .sortWithinPartitions("content", "doc_id")
-        .withColumn("text_sha256", F.sha2("content", 256))
+        keyed.repartitionByRange("head", "text_sha256", "doc_id")
+        .sortWithinPartitions("head", "text_sha256", "content", "doc_id")
+        .select("doc_id", "content", "text_sha256")
         .mapInArrow(_runs, "doc_id long, text_sha256 string, part int, run long")
     )
     last_run = F.max("run").over(Window.partitionBy("part"))

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -91,6 +92,12 @@ class Vocabulary:
         return np.log(mass[np.append(first[1:], states) - 1])
 
 
+@cache
+def vocabulary_at(path: str) -> Vocabulary:
+    """The vocabulary of a file, kept from task to task of a worker."""
+    return Vocabulary(path)
+
+
 @dataclass
 class LanguageModel:
     """Languages and the chance of every vocabulary piece in each."""
@@ -102,7 +109,7 @@ class LanguageModel:
 
 def _count_pieces(path: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(path or tokenizer_file("piece_bpe_32k.model"))
+        vocabulary = vocabulary_at(path or tokenizer_file("piece_bpe_32k.model"))
         totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(vocabulary.unknown + 1))
         words: dict[str, Counter] = defaultdict(Counter)
 
@@ -137,7 +144,7 @@ def fit_languages(docs: DataFrame, vocabulary_path: str | None = None) -> Langua
     counts = labelled.mapInArrow(_count_pieces(vocabulary_path), "lang string, piece long, count double")
     table = counts.groupBy("lang", "piece").agg(F.sum("count").alias("count")).toPandas()
     languages = sorted(table["lang"].unique())
-    size = Vocabulary(vocabulary_path or tokenizer_file("piece_bpe_32k.model")).unknown + 1
+    size = vocabulary_at(vocabulary_path or tokenizer_file("piece_bpe_32k.model")).unknown + 1
     chances = np.full((size, len(languages)), 0.5)
     chances[table["piece"].astype(int), np.searchsorted(languages, table["lang"]) if languages else []] += table["count"]
     chances[-1] = chances[:-1].min(axis=0) if languages else 1
@@ -153,7 +160,7 @@ def detect_language(text: str | Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def detect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(model.vocabulary_path or tokenizer_file("piece_bpe_32k.model"))
+        vocabulary = vocabulary_at(model.vocabulary_path or tokenizer_file("piece_bpe_32k.model"))
         place: dict[str, int] = {}
         table = np.zeros((0, len(model.languages)))
         for texts in batches:

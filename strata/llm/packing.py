@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ END_ID = 1
 CAPACITY = 2048
 #: Pieces packed together on average; the last window of such a group may stay part empty.
 GROUP_PIECES = 8192
-#: Distinct words whose ids a task remembers.
+#: Distinct words whose ids a worker remembers.
 CACHED_WORDS = 400_000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +28,7 @@ WORD_START = re.compile(r"(?= \S)")
 
 
 class ByteTokenizer(dict):
-    """Word -> little-endian 32-bit ids of a byte-level BPE vocabulary, remembered per task."""
+    """Word -> little-endian 32-bit ids of a byte-level BPE vocabulary, remembered."""
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
@@ -45,6 +46,12 @@ class ByteTokenizer(dict):
         return b"".join(map(self.__getitem__, WORD_START.split(text)))
 
 
+@cache
+def byte_tokenizer(ranks_path: str) -> ByteTokenizer:
+    """The tokenizer of a file, kept from task to task of a worker."""
+    return ByteTokenizer(ranks_path)
+
+
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, tokenizer: str | None = None) -> DataFrame:
     """Tokenise every document, end it with ``end_id`` and cut it every ``capacity`` ids.
 
@@ -55,7 +62,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteTokenizer(tokenizer or tokenizer_file("byte_bpe_50k.tiktoken"))
+        coder = byte_tokenizer(tokenizer or tokenizer_file("byte_bpe_50k.tiktoken"))
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,7 @@ class PieceModel:
         self.pair_keys, self.pair_ids, self.pair_ranks = (np.array(c, np.int64) for c in zip(*pairs, strict=True))
         joined = {(ord(a) << 21) + ord(b) for p in ids for a, b in zip(p, p[1:], strict=False)}
         self.joined = np.array(sorted(joined), np.int64)
+        self.known: dict[str, bytes] = {}
 
     def _find(self, keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -116,10 +118,16 @@ class PieceModel:
         return (said[1:] if said[:1] == b" " else said).decode("utf-8", "replace")
 
 
+@cache
+def piece_model(path: str) -> PieceModel:
+    """The model of a file, kept with its known words from task to task of a worker."""
+    return PieceModel(path)
+
+
 def _encoder(model_path: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_path or tokenizer_file("piece_bpe_32k.model"))
-        known: dict[str, bytes] = {}
+        model = piece_model(model_path or tokenizer_file("piece_bpe_32k.model"))
+        known = model.known
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -155,7 +163,7 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
     """Add ``text``, the decoded ids, to (doc_id, ids). Null ids decode to an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_path or tokenizer_file("piece_bpe_32k.model"))
+        model = piece_model(model_path or tokenizer_file("piece_bpe_32k.model"))
         for batch in batches:
             ids = batch.column(1)
             texts = [model.decode(i.values.to_numpy()) if i.is_valid else "" for i in ids]
