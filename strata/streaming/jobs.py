@@ -77,7 +77,7 @@ def run_econ_vintage_stream(spark: SparkSession, source_dir: str, output_dir: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        econ.unparsable_cells(batch).write.mode("overwrite").parquet(
+        econ.unparsable_cells(batch).distinct().write.mode("overwrite").parquet(
             os.path.join(output_dir, "quarantine", f"batch={batch_id}")
         )
         table.merge(econ.clean_series(batch), batch_id)

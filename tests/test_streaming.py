@@ -86,3 +86,16 @@ def test_school_counts_stream_equals_batch_count(spark, data_root):
         .agg(F.countDistinct("idstud").alias("students")).toPandas()
     )
     assert_frames_match(got, want, ["idschool", "day"])
+
+
+@pytest.mark.parametrize(
+    ("name", "query"),
+    [("econ_series", "econ_vintage_stream"), ("students", "student_submission_stream"), ("students", "school_response_counts_stream")],
+)
+def test_stream_reads_a_table_in_parts(spark, data_root, tmp_path, name, query):
+    from strata.plans import stream_queries
+
+    source = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = [sorted(map(str, getattr(stream_queries, query)(spark, base).collect())) for base in (source, str(tmp_path))]
+    assert rows[0] and rows[0] == rows[1]
