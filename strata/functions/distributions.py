@@ -1,124 +1,37 @@
 """Tail probabilities and quantiles of the t, F and chi-square distributions.
 
-Model summaries need a handful of scalar distribution values (one per coefficient or
-model), computed on the driver from fitted statistics. They come from the regularized
-incomplete beta and gamma functions, evaluated with their standard continued-fraction
-and series expansions.
+Model summaries need a handful of these values, one per coefficient or model. Spark ships
+Apache Commons Math, which computes them in the driver's JVM.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
-_TINY = 1e-300
+from pyspark import SparkContext
 
 
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz method)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
+def _distributions():
+    return SparkContext.getOrCreate()._jvm.org.apache.commons.math3.distribution
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     if t is None or math.isnan(t) or df <= 0:
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return 2.0 * _distributions().TDistribution(float(df)).cumulativeProbability(-abs(float(t)))
 
 
 def f_upper_p(f: float, df1: float, df2: float) -> float:
     """P(F >= f) for the F distribution with (df1, df2) degrees of freedom."""
     if f is None or math.isnan(f) or df1 <= 0 or df2 <= 0:
         return float("nan")
-    if math.isinf(f):
-        return 0.0
+    # 1/F has the degrees swapped; its lower tail keeps small probabilities exact
     if f <= 0:
         return 1.0
-    return betainc(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
-
-
-def gammainc_lower(a: float, x: float) -> float:
-    """Regularized lower incomplete gamma function P(a, x)."""
-    if x <= 0.0:
-        return 0.0
-    log_front = a * math.log(x) - x - math.lgamma(a)
-    if x < a + 1.0:
-        term = 1.0 / a
-        total = term
-        ap = a
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return math.exp(log_front) * total
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return 1.0 - math.exp(log_front) * h
+    return _distributions().FDistribution(float(df2), float(df1)).cumulativeProbability(1.0 / float(f))
 
 
 def chi2_quantile(p: float, k: int) -> float:
     """The ``p`` quantile of the chi-square distribution with ``k`` degrees of freedom."""
-    lo, hi = 0.0, max(1.0, float(k))
-    while gammainc_lower(k / 2.0, hi / 2.0) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if gammainc_lower(k / 2.0, mid / 2.0) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-13 * max(1.0, hi):
-            break
-    return 0.5 * (lo + hi)
+    return _distributions().ChiSquaredDistribution(float(k)).inverseCumulativeProbability(float(p))

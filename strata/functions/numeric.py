@@ -16,7 +16,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Text that reads as a number: a decimal with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_OUTER_SPACE = r"^\s+|\s+$"
+# (?U) counts no-break and other Unicode spaces too
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
 def strip_outer(col: Column) -> Column:

@@ -19,6 +19,11 @@ from pyspark.sql import types as T
 
 from strata.functions.numeric import round_half_even
 
+#: Relative accuracy of the percentiles that bracket a quantile, as Spark counts it.
+PERCENTILE_ACCURACY = 10_000
+#: Distance of a bracket's ends from its quantile; many times the error of the percentiles.
+BRACKET = 0.002
+
 
 def _moment_schema(group_fields: list[T.StructField]) -> T.StructType:
     return T.StructType(
@@ -175,59 +180,42 @@ def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarr
 
 
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], ranges: int | None = None) -> DataFrame:
+                    probs: Sequence[float]) -> DataFrame:
     """Quantiles with linear interpolation at position ``p (n - 1)`` per group.
 
-    Exact and distributed: equal values are collapsed to (group, value, count), the
-    distinct values are range-partitioned over ``ranges`` tasks by (group, value), each
-    task ranks its slice, and a small table of per-slice counts turns local ranks into
-    global ones. No task holds more than its slice, however many rows a group has.
-    Null values are ignored. Returns one row per group with ``n`` and ``q{i}``.
+    Exact and distributed: approximate percentiles bracket every quantile, values below a
+    bracket are only counted, and the distinct values inside it are ranked. A bracket holds
+    a small, fixed share of a large group and the whole of a small one. Null values are
+    ignored. Returns one row per group with ``n`` and ``q{i}``.
     """
     g = list(group_cols)
-    spark = long.sparkSession
-    if ranges is None:
-        ranges = max(spark.sparkContext.defaultParallelism * 2,
-                     int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    counts = long.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    sliced = counts.repartitionByRange(ranges, *g, value_col).withColumn("_slice", F.spark_partition_id())
-    local = sliced.withColumn(
-        "_local",
-        F.sum("_c").over(Window.partitionBy("_slice", *g).orderBy(value_col)
-                         .rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    per_slice = sliced.groupBy(*g, "_slice").agg(F.sum("_c").alias("_sc"))
-    before = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
-        *g, "_slice",
-        F.coalesce(F.sum("_sc").over(before), F.lit(0)).alias("_off"),
-        F.sum("_sc").over(Window.partitionBy(*g)).alias("_n"),
+    value = F.col(value_col)
+    rows = long.where(value.isNotNull()).select(*g, value.alias("_v"))
+    edges = [min(1.0, max(0.0, p + side * BRACKET)) for p in probs for side in (-1, 1)]
+    bounds = rows.groupBy(*g).agg(
+        F.count("_v").alias("n"), F.percentile_approx("_v", edges, PERCENTILE_ACCURACY).alias("_edges")
     )
-    # one row per (group, slice): bounded by slices times groups, broadcast to the slices
-    run = local.join(F.broadcast(offsets), [*g, "_slice"])
-    run = run.withColumn("_cum", F.col("_off") + F.col("_local")).withColumn("_prev", F.col("_cum") - F.col("_c"))
-    aggs = [F.first("_n").alias("n")]
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        at_lo = (F.col("_prev") <= lo) & (lo < F.col("_cum"))
-        at_hi = (F.col("_prev") <= hi) & (hi < F.col("_cum"))
-        aggs += [
-            F.max(F.when(at_lo, F.col(value_col))).alias(f"_lo{i}"),
-            F.max(F.when(at_hi, F.col(value_col))).alias(f"_hi{i}"),
-            F.first(pos - lo).alias(f"_f{i}"),
-        ]
-    keep = None
-    for p in probs:
-        pos = F.lit(p) * (F.col("_n") - 1)
-        hit = ((F.col("_prev") <= F.floor(pos)) & (F.floor(pos) < F.col("_cum"))) | (
-            (F.col("_prev") <= F.ceil(pos)) & (F.ceil(pos) < F.col("_cum")))
-        keep = hit if keep is None else keep | hit
-    agg = run.where(keep).groupBy(*g).agg(*aggs)
-    return agg.select(*g, "n", *[
-        (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
-        for i in range(len(probs))
+    whole = F.col("n") < PERCENTILE_ACCURACY
+    brackets = F.array(*[
+        F.struct(F.lit(i).alias("_i"), (F.lit(p) * (F.col("n") - 1)).alias("_pos"),
+                 F.col("_edges")[2 * i].alias("_low"), F.col("_edges")[2 * i + 1].alias("_high"))
+        for i, p in enumerate(probs)
     ])
+    placed = rows.join(bounds, g).select(*g, "n", "_v", whole.alias("_whole"), F.inline(brackets))
+    # a null value stands for everything below the bracket
+    inside = F.when(F.col("_whole") | (F.col("_v") >= F.col("_low")), F.col("_v"))
+    counts = (
+        placed.where(F.col("_whole") | (F.col("_v") <= F.col("_high")))
+        .groupBy(*g, "n", "_i", "_pos", inside.alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    upto = Window.partitionBy(*g, "_i").orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_upto", F.sum("_c").over(upto))
+    at = {end: F.min(F.when(F.col("_upto") > place("_pos"), F.col("_v"))) for end, place in
+          (("_lo", F.floor), ("_hi", F.ceil))}
+    found = ranked.groupBy(*g, "n", "_i", "_pos").agg(*[v.alias(k) for k, v in at.items()])
+    exact = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    return found.groupBy(*g, "n").agg(*[F.max(F.when(F.col("_i") == i, exact)).alias(f"q{i}") for i in range(len(probs))])
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -77,10 +77,28 @@ def test_exact_quantiles_match_numpy_across_slices(spark):
     b = rng.exponential(size=37)
     rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("a", None), ("c", None), ("d", 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    out = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ranges=7).collect()}
+    out = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
     for key, vals in (("a", a), ("b", b), ("d", np.array([5.0]))):
         r = out[key]
         assert r.n == len(vals)
         for i, p in enumerate([0.25, 0.5, 0.75]):
             assert r[f"q{i}"] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
     assert "c" not in out
+
+
+def test_exact_quantiles_do_not_depend_on_exchange_reuse(spark):
+    import numpy as np
+
+    from strata.operators.stats import exact_quantiles
+
+    values = np.concatenate([np.random.default_rng(3).normal(size=30_000), np.full(9_000, 0.25)])
+    df = spark.createDataFrame([("a", float(v)) for v in values] + [("b", 1.0), ("b", 4.0)], "g string, v double")
+    want = np.quantile(values, [0.25, 0.5, 0.75])
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            got = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+            assert np.allclose([got["a"].q0, got["a"].q1, got["a"].q2], want, rtol=1e-12)
+            assert (got["b"].q0, got["b"].q1, got["b"].q2) == (1.75, 2.5, 3.25)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -13,7 +13,7 @@ from strata.plans import height_sql as sql
 from tests.oracle import check
 
 
-def test_distribution_values():
+def test_distribution_values(spark):
     # two-sided 5% critical values of t(10) and F(1, 10), and chi-square quantiles
     assert abs(dist.t_two_sided_p(2.2281388519649385, 10) - 0.05) < 1e-10
     assert abs(dist.f_upper_p(4.9646027437307145, 1, 10) - 0.05) < 1e-10
