@@ -34,17 +34,6 @@ def index_labels(df: DataFrame, label: str, classes: list) -> DataFrame:
     return df.withColumn(LABEL_INDEX, mapping[F.col(label)])
 
 
-def with_balanced_weights(df: DataFrame, label: str) -> DataFrame:
-    """Adds ``_weight = n / (K * rows of the row's class)`` via a small per-class table."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))
-    totals = counts.agg(F.sum("_rows").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    weights = counts.crossJoin(totals).select(
-        label, (F.col("_n").cast("double") / (F.col("_k") * F.col("_rows"))).alias(WEIGHT)
-    )
-    # one row per class: a fixed handful of rows, safe to broadcast
-    return df.join(F.broadcast(weights), label, "inner")
-
-
 @dataclass
 class LogisticFit:
     classes: list
@@ -66,18 +55,22 @@ def fit_balanced_logistic(df: DataFrame, features: Sequence[str], label: str, C:
                           max_iter: int = 1000, tol: float = 1e-10) -> LogisticFit:
     """Multinomial logistic regression with class-balanced weights and L2 strength ``C``."""
     features = list(features)
-    classes = label_values(df, label)
-    data = index_labels(with_balanced_weights(df, label), label, classes)
+    # Answers take few values: equal rows are fitted once, weighted by their number.
+    rows = df.groupBy(label, *features).agg(F.count(F.lit(1)).alias("_rows")).cache()
+    per_class = dict(rows.groupBy(label).agg(F.sum("_rows")).collect())
+    classes, total = sorted(per_class), sum(per_class.values())
+    balance = F.create_map(*[F.lit(x) for c in classes for x in (c, total / (len(classes) * per_class[c]))])
+    data = index_labels(rows, label, classes).withColumn(WEIGHT, balance[F.col(label)] * F.col("_rows"))
     data = VectorAssembler(inputCols=features, outputCol=FEATURES).transform(data)
-    data = data.select(FEATURES, LABEL_INDEX, WEIGHT).cache()
-    total_weight = data.agg(F.sum(WEIGHT)).first()[0]
     lr = LogisticRegression(
         featuresCol=FEATURES, labelCol=LABEL_INDEX, weightCol=WEIGHT, family="multinomial",
-        regParam=1.0 / (C * total_weight), elasticNetParam=0.0, standardization=False,
+        regParam=1.0 / (C * total), elasticNetParam=0.0, standardization=False,
         fitIntercept=True, maxIter=max_iter, tol=tol,
     )
     model = lr.fit(data)
-    data.unpersist()
+    rows.unpersist()
+    if model.summary.totalIterations >= max_iter:
+        raise ArithmeticError(f"the logistic fit did not converge in {max_iter} iterations")
     coef = model.coefficientMatrix.toArray()
     icpt = model.interceptVector.toArray()
     return LogisticFit(classes, features, coef, icpt - icpt.mean(), model)
@@ -94,7 +87,8 @@ def predict_classes(fit: LogisticFit, df: DataFrame, prediction: str = "predicte
 
 
 def tree_importances(df: DataFrame, features: Sequence[str], label: str, max_depth: int = 30,
-                     max_bins: int = 32, seed: int = 42) -> list[tuple[str, float]]:
+                     max_bins: int = 32, seed: int = 42,
+                     histogram_mb: int = 256) -> list[tuple[str, float]]:
     """Gini classification tree grown to the engine's depth limit; normalised impurity importances."""
     features = list(features)
     classes = label_values(df, label)
@@ -106,7 +100,7 @@ def tree_importances(df: DataFrame, features: Sequence[str], label: str, max_dep
     # tree for every row at every level.
     tree = DecisionTreeClassifier(featuresCol=FEATURES, labelCol=LABEL_INDEX, impurity="gini",
                                   maxDepth=max_depth, maxBins=max_bins, seed=seed,
-                                  maxMemoryInMB=2048, cacheNodeIds=True)
+                                  maxMemoryInMB=histogram_mb, cacheNodeIds=True)
     model = tree.fit(data)
     data.unpersist()
     imp = model.featureImportances.toArray()

@@ -74,9 +74,7 @@ def yoy_growth_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-over-year growth of six measures, last known value carried over gaps, long form."""
     series = econ.load_clean_series(spark, base_dir, GROWTH_MEASURES)
     grown = carried_growth(series, GROWTH_MEASURES, ORDER, KEYS)
-    order = ["personal_income", "wages_and_salaries", "compensation_of_employees", "gdp",
-             "personal_consumption", "disposable_personal_income"]
-    return _long(grown, ["area_code", "Year"], "measure", {m: {"growth": f"{m}_growth"} for m in order})
+    return _long(grown, ["area_code", "Year"], "measure", {m: {"growth": f"{m}_growth"} for m in GROWTH_MEASURES})
 
 
 def next_year_log_gdp_growth(spark: SparkSession, base_dir: str) -> DataFrame:

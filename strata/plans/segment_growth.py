@@ -19,24 +19,18 @@ ORDER = "t"
 def segment_month_revenue(orders: DataFrame, customer: DataFrame) -> DataFrame:
     """Revenue per (c_mktsegment, t) with ``t = year * 12 + month - 1``.
 
-    Orders are reduced to (customer, month) sums before the join, so the join input is
-    bounded by customer-months rather than orders; the join type is left to adaptive
-    execution, which broadcasts the customer side only when its measured size is small.
+    Orders meet their customer first and are summed once, by segment and month, with partial
+    sums before the shuffle. Adaptive execution picks the join by the measured size of the
+    customer side.
     """
-    per_customer_month = (
-        orders.where(F.col("o_orderdate").isNotNull())
-        .select(
-            "o_custkey",
-            (F.year("o_orderdate") * 12 + F.month("o_orderdate") - 1).alias("t"),
-            "o_totalprice",
-        )
-        .groupBy("o_custkey", "t")
-        .agg(F.sum("o_totalprice").alias("_rev"), F.count(F.lit(1)).alias("_orders"))
+    sales = orders.where(F.col("o_orderdate").isNotNull()).select(
+        F.col("o_custkey").alias("c_custkey"),
+        (F.year("o_orderdate") * 12 + F.month("o_orderdate") - 1).alias("t"),
+        "o_totalprice",
     )
-    cust = customer.where(F.col("c_mktsegment").isNotNull()).select("c_custkey", "c_mktsegment")
-    joined = per_customer_month.join(cust, per_customer_month.o_custkey == cust.c_custkey, "inner")
-    return joined.groupBy("c_mktsegment", "t").agg(
-        F.sum("_rev").alias("revenue"), F.sum("_orders").alias("orders")
+    segments = customer.where(F.col("c_mktsegment").isNotNull()).select("c_custkey", "c_mktsegment")
+    return sales.join(segments, "c_custkey").groupBy("c_mktsegment", "t").agg(
+        F.sum("o_totalprice").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
 
 

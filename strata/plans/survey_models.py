@@ -19,7 +19,7 @@ from strata.operators.pca import (
     scores_long,
 )
 from strata.operators.scaling import item_matrix, standard_scale, standard_stats
-from strata.plans.survey_queries import train_test_assignment
+from strata.plans.survey_queries import split_of_student
 from strata.sources import survey
 from strata.sources.schemas import DIFFICULTY_ITEMS
 
@@ -63,11 +63,10 @@ def _labelled(students: DataFrame) -> DataFrame:
 
 def item_importances(spark: SparkSession, base_dir: str, seed: int = 42) -> list[tuple[str, float]]:
     latest = survey.load_latest_students(spark, base_dir, [survey.LABEL, *DIFFICULTY_ITEMS])
-    split = train_test_assignment(latest, seed)
     data = _labelled(latest).select(
         "idstud", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in DIFFICULTY_ITEMS]
     )
-    train = data.join(split.where(F.col("split") == "train"), "idstud", "left_semi")
+    train = data.where(split_of_student(seed) == "train")
     scaled = standard_scale(train, DIFFICULTY_ITEMS, stats=standard_stats(train, DIFFICULTY_ITEMS))
     return tree_importances(scaled, DIFFICULTY_ITEMS, "label")
 

@@ -6,7 +6,7 @@ DataFrame. Analyses run on each student's latest submission.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.stats import correlation_long, describe_columns, null_counts
@@ -76,22 +76,21 @@ def student_response_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def train_test_assignment(ids: DataFrame, seed: int = 42, test_fraction: float = 0.25) -> DataFrame:
-    """'train' or 'test' per distinct ``idstud`` from a hash of (seed, idstud) alone.
+def split_of_student(seed: int = 42, test_fraction: float = 0.25) -> Column:
+    """'train' or 'test' from a hash of (seed, ``idstud``) alone.
 
     The hash is uniform on [0, 1), so the test share converges to ``test_fraction``
     and an assignment never depends on file order, partitioning, other rows or answers.
     """
     h = F.xxhash64(F.lit(int(seed)).cast("long"), F.col("idstud"))
     u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
-    return ids.select("idstud").distinct().withColumn(
-        "split", F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train"))
-    )
+    return F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train"))
 
 
 def student_train_test_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Reproducible 75/25 train/test assignment of every student."""
-    return train_test_assignment(read_table(spark, base_dir, "students"), seed)
+    ids = read_table(spark, base_dir, "students").select("idstud").distinct()
+    return ids.withColumn("split", split_of_student(seed))
 
 
 def standardised_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,6 +151,8 @@ CSV_OPTIONS = {
     "lineSep": "\n",
     "encoding": "UTF-8",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -25,7 +25,7 @@ from strata.operators.pca import explained_variance_table, fit_pca, fit_pca_by_g
 from strata.operators.scaling import standard_scale, standard_stats
 from strata.operators.stats import correlation_long
 from strata.plans.survey_models import IMPORTANCE_THRESHOLD, LOGISTIC_ITEMS
-from strata.plans.survey_queries import ANALYSIS_VARIABLES, STUDENT_ANALYSIS, train_test_assignment
+from strata.plans.survey_queries import ANALYSIS_VARIABLES, STUDENT_ANALYSIS, split_of_student
 from strata.sources import survey
 from strata.sources.schemas import DIFFICULTY_ITEMS, SCHOOL_CODES
 
@@ -35,12 +35,11 @@ PARALLEL_FITS = 4
 def prepared_students(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Enriched students with label (null as 0), items (null as 0) and a train/test split."""
     enriched = survey.load_enriched(spark, base_dir, STUDENT_ANALYSIS, ["country_code", *SCHOOL_CODES])
-    split = train_test_assignment(enriched, seed)
     items = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in DIFFICULTY_ITEMS}
     return (
         enriched.withColumn("label", F.coalesce(F.col(survey.LABEL), F.lit(0)).cast("int"))
         .withColumns(items)
-        .join(split, "idstud", "inner")
+        .withColumn("split", split_of_student(seed))
     )
 
 

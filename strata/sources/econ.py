@@ -143,5 +143,5 @@ def ingest(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, st
     series_path = os.path.join(output_dir, "series")
     quarantine_path = os.path.join(output_dir, "quarantine")
     clean_series(raw).repartition("area_code").write.mode("overwrite").parquet(series_path)
-    unparsable_cells(raw).write.mode("overwrite").parquet(quarantine_path)
+    unparsable_cells(raw).distinct().write.mode("overwrite").parquet(quarantine_path)
     return {"series": series_path, "quarantine": quarantine_path}

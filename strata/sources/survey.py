@@ -13,7 +13,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import join_dimension
 from strata.sources.schemas import (
     BACKGROUND_ANSWERS,
     DIFFICULTY_ITEMS,
@@ -112,13 +111,13 @@ def enrich(students_latest: DataFrame, teachers: DataFrame, schools: DataFrame,
     """Students joined to their school's teacher means and school-head answers.
 
     Students without both are dropped. The school-level side is joined first (it is
-    one row per school), then attached to students with ``join_dimension``, which
-    broadcasts it only when its measured size is under a bound and otherwise salts the
-    hot schools (one school may hold a large share of all students).
+    one row per school), then joined to the students. The join has no hint: adaptive
+    execution broadcasts the school side if its measured bytes are few and otherwise splits
+    a school that holds a large share of all students.
     """
     school_cols = [c for c in (school_columns or SCHOOL_COLUMNS) if c != "idschool"]
     per_school = school_level(teachers, schools.select("idschool", *school_cols))
-    joined = join_dimension(students_latest.where(F.col("idschool").isNotNull()), per_school, "idschool")
+    joined = students_latest.where(F.col("idschool").isNotNull()).join(per_school, "idschool")
     return joined.select(*students_latest.columns, "IT05F_indiv", "IT06D_indep", *school_cols)
 
 
@@ -137,9 +136,9 @@ def load_enriched(spark: SparkSession, base_dir: str, student_columns: list[str]
 def common_school_keys(schools: DataFrame, students: DataFrame, teachers: DataFrame) -> DataFrame:
     """Schools present in all three questionnaires; nulls never match."""
     def ids(df: DataFrame) -> DataFrame:
-        return df.select("idschool").where(F.col("idschool").isNotNull())
+        return df.select("idschool").where(F.col("idschool").isNotNull()).distinct()
 
-    return ids(schools).intersect(ids(students)).intersect(ids(teachers))
+    return ids(schools).join(ids(students), "idschool", "left_semi").join(ids(teachers), "idschool", "left_semi")
 
 
 def complete_school_records(schools: DataFrame) -> DataFrame:

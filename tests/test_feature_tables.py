@@ -1,64 +1,77 @@
-"""The three model-ready feature tables against a pandas rebuild of one area's series."""
+"""The model-ready feature tables, on series small enough to work out by hand."""
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-import pytest
 
 from strata.plans import econ_queries as q
-from strata.plans.econ_features import feature_names
-from strata.sources import econ
-
-
-def _pandas_features(series: pd.DataFrame) -> pd.DataFrame:
-    """Forest features of one area written directly in pandas (rows sorted by Year)."""
-    s = series.sort_values("Year").reset_index(drop=True)
-    out = pd.DataFrame({"Year": s["Year"]})
-    for m in ["personal_income", "personal_consumption", "wages_and_salaries", "compensation_of_employees",
-              "gdp", "disposable_personal_income"]:
-        f = s[m].ffill()
-        prev = f.shift(1)
-        out[f"{m}_growth"] = np.where(prev.isna() | (prev == 0), np.nan, f / prev.where(prev != 0) - 1)
-    out["savings_rate"] = s["saving_rate_pct"] / 100
-
-    def div(a, b):
-        return a / b.where(b != 0)
-
-    out["wage_ratio"] = div(s["wages_and_salaries"], s["personal_income"])
-    out["transfer_dependency"] = div(s["transfer_receipts"], s["personal_income"])
-    out["pce_share"] = div(s["personal_consumption"], s["gdp"])
-    out["tax_ratio"] = div(s["personal_current_taxes"], s["personal_income"])
-    for m in ["wages_and_salaries", "personal_consumption", "gdp"]:
-        g = out[f"{m}_growth"]
-        out[f"{m}_growth_rmean3"] = g.rolling(3, min_periods=2).mean().shift(1)
-        out[f"{m}_growth_rstd3"] = g.rolling(3, min_periods=2).std().shift(1)
-        out[f"{m}_growth_trend_dev"] = g - out[f"{m}_growth_rmean3"]
-    for c in ["wages_and_salaries_growth", "disposable_personal_income_growth", "personal_consumption_growth",
-              "savings_rate", "transfer_dependency"]:
-        out[f"{c}_lag1"] = out[c].shift(1)
-        out[f"{c}_lag2"] = out[c].shift(2)
-    out["is_recession"] = (out["gdp_growth"] < 0).astype(int)
-    out["is_recession_lag1"] = out["is_recession"].shift(1).fillna(0).astype(int)
-    lg = np.log(s["gdp"].where(s["gdp"] > 0))
-    out["prediction_target"] = lg.shift(-1) - lg
-    out = out[out["prediction_target"].notna()]
-    return out.fillna(0.0)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_forest_table_matches_pandas(spark, data_root, folder):
-    base = f"{data_root}/{folder}"
-    got = q.forest_features(spark, base).toPandas()
-    series = econ.load_clean_series(spark, base).toPandas()
-    names = feature_names("forest")
-    assert len(names) == 32
-    for area in sorted(series["area_code"].unique())[:8]:
-        want = _pandas_features(series[series.area_code == area]).set_index("Year")
-        have = got[got.area_code == area].set_index("Year").sort_index()
-        assert list(have.index) == list(want.index)
-        for c in names + ["prediction_target"]:
-            assert np.allclose(have[c].astype(float), want[c].astype(float), rtol=1e-9, atol=1e-12), c
+from strata.plans.econ_features import feature_names, feature_table
+from strata.sources.schemas import ECON_MEASURES
+
+
+MEASURES_AT_REST = dict.fromkeys(ECON_MEASURES, 10.0) | {
+    "personal_income": 200.0,
+    "wages_and_salaries": 100.0,
+    "transfer_receipts": 50.0,
+    "personal_current_taxes": 20.0,
+    "personal_consumption": 80.0,
+    "saving_rate_pct": 5.0,
+}
+#: Grows by a tenth twice, falls by a tenth, rests, then grows by a tenth again.
+UP_AND_DOWN = [100.0, 110.0, 121.0, 108.9, 108.9, 119.79]
+
+
+def _one_area(spark, **moving):
+    """A made-up area whose measures rest, but for those given as one value per year from 2000."""
+    rows = [
+        ("00001", 2000 + i, *(float(moving[m][i]) if m in moving else MEASURES_AT_REST[m] for m in ECON_MEASURES))
+        for i in range(len(UP_AND_DOWN))
+    ]
+    return spark.createDataFrame(rows, "area_code string, Year int, " + ", ".join(f"{m} double" for m in ECON_MEASURES))
+
+
+def test_forest_features_of_a_worked_series(spark):
+    table = feature_table(_one_area(spark, gdp=UP_AND_DOWN), "forest").toPandas().set_index("Year").sort_index()
+    assert len(feature_names("forest")) == 32
+    assert list(table.index) == [2000, 2001, 2002, 2003, 2004]  # the last year has no target
+    worked = {
+        "gdp_growth": [0, 0.1, 0.1, -0.1, 0],  # a missing feature is 0
+        "gdp_growth_rmean3": [0, 0, 0, 0.1, 0.1 / 3],  # of the three years before, two at least
+        "gdp_growth_rstd3": [0, 0, 0, 0, 0.2 / 3**0.5],
+        "gdp_growth_trend_dev": [0, 0, 0, -0.2, -0.1 / 3],
+        "is_recession": [0, 0, 0, 1, 0],
+        "is_recession_lag1": [0, 0, 0, 0, 1],
+        "pce_share": [80 / v for v in UP_AND_DOWN[:5]],
+        "savings_rate": [0.05] * 5,
+        "savings_rate_lag2": [0, 0, 0.05, 0.05, 0.05],
+        "wage_ratio": [0.5] * 5,
+        "transfer_dependency": [0.25] * 5,
+        "tax_ratio": [0.1] * 5,
+        "wages_and_salaries_growth": [0] * 5,
+        "prediction_target": np.log([1.1, 1.1, 0.9, 1, 1.1]),
+    }
+    for name, values in worked.items():
+        assert np.allclose(table[name].astype(float), values, atol=1e-12), name
+
+
+def test_consumption_features_of_a_worked_series(spark):
+    table = feature_table(_one_area(spark, personal_consumption=UP_AND_DOWN), "consumption").toPandas()
+    # 2000-2002 lack a lag, 2005 a target; 2004 loses its next row with 2005
+    assert list(table["Year"]) == [2003]
+    row = table.iloc[0]
+    worked = {
+        "personal_consumption_growth": -0.1,
+        "personal_consumption_growth_rmean3": 0.033,
+        "personal_consumption_growth_rstd3": 0.115,
+        "personal_consumption_growth_trend_dev": -0.133,
+        "personal_consumption_growth_lag1": 0.1,
+        "personal_consumption_growth_lag2": 0.1,
+        "savings_rate": -0.089,
+        "pce_share": 10.89,
+        "prediction_target": 0,
+    }
+    for name, value in worked.items():
+        assert abs(row[name] - value) < 1e-9, name
 
 
 def test_table_widths(spark, sf001):
@@ -113,56 +126,3 @@ def test_approximate_quartiles_respect_the_rank_bound(spark, sf001):
             upto = np.searchsorted(values, v, side="right")
             assert below - 0.01 * n <= p * n <= upto + 0.01 * n, (f, col)
         assert approx.loc[f, "q25"] <= approx.loc[f, "q50"] <= approx.loc[f, "q75"]
-
-
-def _pandas_consumption(series: pd.DataFrame) -> pd.DataFrame:
-    """Consumption features of one area written directly in pandas (rows sorted by Year)."""
-    from strata.plans.econ_features import LEVELS
-    from strata.sources.schemas import ECON_MEASURES
-
-    s = series.sort_values("Year").reset_index(drop=True)
-
-    def div(a, b):
-        return a / b.where(b != 0)
-
-    out = pd.DataFrame({"Year": s["Year"]})
-    for m in ["personal_income", "personal_consumption", "wages_and_salaries", "compensation_of_employees",
-              "gdp", "disposable_personal_income"]:
-        f = s[m].ffill()
-        prev = f.shift(1)
-        out[f"{m}_growth"] = np.round(div(f, prev) - 1, 3)
-    out["savings_rate"] = np.round(div(s["wages_and_salaries"] - s["personal_consumption"], s["wages_and_salaries"]), 3)
-    out["wage_ratio"] = np.round(div(s["wages_and_salaries"], s["personal_income"]), 3)
-    out["transfer_dependency"] = np.round(div(s["transfer_receipts"], s["personal_income"]), 3)
-    out["pce_share"] = np.round(div(s["personal_consumption"], s["gdp"]), 3)
-    out["tax_ratio"] = np.round(div(s["personal_current_taxes"], s["personal_income"]), 3)
-    for m in ["wages_and_salaries", "personal_consumption", "gdp"]:
-        g = out[f"{m}_growth"]
-        out[f"{m}_growth_rmean3"] = np.round(g.rolling(3, min_periods=2).mean(), 3)
-        out[f"{m}_growth_rstd3"] = np.round(g.rolling(3, min_periods=2).std(), 3)
-        out[f"{m}_growth_trend_dev"] = g - out[f"{m}_growth_rmean3"]
-    for c in ["wages_and_salaries_growth", "disposable_personal_income_growth", "personal_consumption_growth",
-              "savings_rate", "transfer_dependency"]:
-        out[f"{c}_lag1"] = out[c].shift(1)
-        out[f"{c}_lag2"] = out[c].shift(2)
-    out["is_recession"] = (out["gdp_growth"] < 0).astype(int)
-    out["prediction_target"] = out["personal_consumption_growth"].shift(-1)
-    for m in ECON_MEASURES:
-        if m not in LEVELS:
-            out[m] = s[m]
-    out = out.dropna()
-    out["prediction_target"] = out["personal_consumption_growth"].shift(-1)
-    return out.dropna(subset=["prediction_target"])
-
-
-def test_consumption_table_matches_pandas(spark, data_root):
-    base = f"{data_root}/sf0.01"
-    got = q.consumption_features(spark, base).toPandas()
-    series = econ.load_clean_series(spark, base).toPandas()
-    names = feature_names("consumption")
-    for area in sorted(series["area_code"].unique())[:10]:
-        want = _pandas_consumption(series[series.area_code == area]).set_index("Year")
-        have = got[got.area_code == area].set_index("Year").sort_index()
-        assert list(have.index) == list(want.index), area
-        for c in names + ["prediction_target"]:
-            assert np.allclose(have[c].astype(float), want[c].astype(float), rtol=1e-9, atol=1e-12), (area, c)

@@ -61,3 +61,12 @@ def test_csv_roundtrip_preserves_values(spark, odd):
             a = back[c].astype(object).where(back[c].notna(), None).tolist()
             b = orig[c].astype(object).where(orig[c].notna(), None).tolist()
         assert a == b, c
+
+
+def test_text_export_keeps_every_character(spark, tmp_path):
+    # made-up comments with the characters that delimited text finds hard
+    comments = [" lead", "trail ", "\ttab\t", "line\nbreak\n", 'a "quote"', "back\\slash", "a,b", "   ", None]
+    table = spark.createDataFrame(list(enumerate(comments)), "id int, comment string")
+    q.write_delimited(table, str(tmp_path / "out"))
+    back = q.read_delimited(spark, str(tmp_path / "out"), table.schema)
+    assert [r.comment for r in back.orderBy("id").collect()] == comments
