@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,7 +21,7 @@ CAPACITY = 2048
 #: Pieces packed together on average; the last window of such a group may stay part empty.
 GROUP_PIECES = 8192
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: No token reaches across the start of " x", so texts may be cut there.
@@ -28,22 +29,32 @@ WORD_START = re.compile(r"(?= \S)")
 
 
 class ByteTokenizer(dict):
-    """Word -> little-endian 32-bit ids of a byte-level BPE vocabulary, remembered."""
+    """Word -> little-endian 32-bit ids of a byte-level BPE vocabulary, remembered.
+
+    The word stands without the space before it, unless it begins with a line break.
+    """
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def encode(self, text: str) -> bytes:
+        return array("I", self.coder.encode_ordinary(text)).tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.coder.encode_ordinary(word), dtype="<u4").tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+        ids = self.encode(word if word[0] == "\n" else " " + word)
+        if len(self) < CACHED_WORDS:  # frequent words come early
+            self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORD_START.split(text)))
+        # in plain prose every word starts after one space or with one line break
+        first, *words = text.replace("\n", " \n").split(" ")
+        if not first or "" in words or "\n" in words:
+            first, *rest = WORD_START.split(text)
+            words = (word[1:] for word in rest)
+        return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
 @cache
