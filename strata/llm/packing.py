@@ -49,9 +49,10 @@ class ByteTokenizer(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        # in plain prose every word starts after one space or with one line break
-        first, *words = text.replace("\n", " \n").split(" ")
-        if not first or "" in words or "\n" in words:
+        if text.replace("\n", " ").split(" ") == text.split():
+            # plain prose: every word follows one space or one line break
+            first, *words = text.replace("\n", " \n").split(" ")
+        else:
             first, *rest = WORD_START.split(text)
             words = (word[1:] for word in rest)
         return self.encode(first) + b"".join(map(self.__getitem__, words))
@@ -155,8 +156,10 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> Dat
     """
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        window, offset = fill_windows(table.column("length").to_numpy(), capacity)
+        # the order of arrival must not matter
+        order = np.lexsort((table.column("start").to_numpy(), table.column("doc_id").to_numpy()))
+        window, offset = np.empty((2, len(order)), np.int64)
+        window[order], offset[order] = fill_windows(table.column("length").to_numpy()[order], capacity)
         first = table.column("__group")[0].as_py() << 32
         return (
             table.drop_columns("__group")

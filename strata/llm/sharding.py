@@ -43,9 +43,9 @@ def shuffle_into_shards(
     starts = counts.select("__shard", "__bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
 
     def permute(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")  # the order of arrival must not matter
         shard, bucket, start = (table.column(c)[0].as_py() for c in ("__shard", "__bucket", "__start"))
-        order = np.random.default_rng([seed, shard, bucket]).permutation(table.num_rows)
+        by_id = np.argsort(table.column("doc_id").to_numpy(), kind="stable")  # the order of arrival must not matter
+        order = by_id[np.random.default_rng([seed, shard, bucket]).permutation(table.num_rows)]
         slots = pa.array(start + np.arange(table.num_rows), pa.int64())
         return (
             table.select(columns)
