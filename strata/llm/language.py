@@ -25,6 +25,8 @@ from strata.llm.common import tokenizer_file
 WORDS = re.compile(r"[^\W\d_]{1,24}")
 UNDETERMINED = "und"
 CACHED_WORDS = 300_000
+#: Words whose segmentations are held at once.
+BLOCK_WORDS = 10_000
 FACTOR = np.uint64(0x100000001B3)
 
 
@@ -78,6 +80,10 @@ class Vocabulary:
 
     def log_likelihoods(self, words: list[str], chances: np.ndarray) -> np.ndarray:
         """Log-probability of each word under each language, summed over all segmentations."""
+        blocks = [self._block(words[at : at + BLOCK_WORDS], chances) for at in range(0, len(words), BLOCK_WORDS)]
+        return np.concatenate(blocks) if blocks else np.zeros((0, chances.shape[1]))
+
+    def _block(self, words: list[str], chances: np.ndarray) -> np.ndarray:
         sources, targets, pieces, first = self.lattice(words)
         states = int(targets.max()) + 1
         step = targets - first[np.searchsorted(first, targets, side="right") - 1]
@@ -115,9 +121,11 @@ def _count_pieces(path: str | None):
 
         def settle() -> None:
             for lang, counts in words.items():
-                sources, _, pieces, first = vocabulary.lattice(list(counts))
-                weight = np.array(list(counts.values()))[np.searchsorted(first, sources, side="right") - 1]
-                totals[lang] += np.bincount(pieces, weight, vocabulary.unknown + 1)
+                found, times = list(counts), np.array(list(counts.values()))
+                for at in range(0, len(found), BLOCK_WORDS):
+                    sources, _, pieces, first = vocabulary.lattice(found[at : at + BLOCK_WORDS])
+                    weight = times[at + np.searchsorted(first, sources, side="right") - 1]
+                    totals[lang] += np.bincount(pieces, weight, vocabulary.unknown + 1)
             words.clear()
 
         for batch in batches:
