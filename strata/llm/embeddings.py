@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import staged
@@ -122,6 +122,11 @@ def _compare_blocks(threshold: float):
     return run
 
 
+def _divided(values: str, divisor: str) -> Column:
+    """Each value over ``divisor``, which is computed once a row: inside a lambda it would be once a value."""
+    return F.zip_with(values, F.array_repeat(divisor, F.size(values)), lambda x, d: x / d + 0.0)
+
+
 def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tree_vectors: int = TREE_VECTORS) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold`` and group them.
 
@@ -141,9 +146,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tree_vectors:
     # scaling by the largest value keeps the squares of extreme vectors in range
     top = F.array_max(F.transform("v", F.abs))
     usable = rows.where(F.col("label").isNotNull() & finite & (F.size("v") > 0)).withColumn("top", top).where("top > 0")
-    scaled = usable.withColumn("v", F.transform("v", lambda x: x / F.col("top")))
+    scaled = usable.withColumn("v", _divided("v", "top"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    units = scaled.withColumn("norm", norm).select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm") + 0.0).alias("unit"))
+    units = scaled.withColumn("norm", norm).select("vec_id", "label", _divided("v", "norm").alias("unit"))
     nodes = staged(
         units.groupBy("label", "unit").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     )
