@@ -163,6 +163,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tree_vectors:
     met = (
         home.unionByName(away)
         .select("label", "width", "home", "away", "guest", "node", "copies", "unit")
+        # by all four keys: the join above may have left a whole label in one task
+        .repartition("label", "width", "home", "away")
         .groupBy("label", "width", "home", "away")
         .applyInArrow(_compare_blocks(threshold), "a long, b long, links long")
     )
