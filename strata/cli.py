@@ -1,9 +1,11 @@
 """Command-line entry points for the batch and streaming jobs.
 
     python -m strata.cli econ-ingest      INPUT_DIR OUTPUT_DIR
+    python -m strata.cli econ-workbooks   WORKBOOKS  OUTPUT_DIR
     python -m strata.cli student-ingest   INPUT_DIR OUTPUT_DIR
     python -m strata.cli lasso-study      INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli forest-study     INPUT_DIR OUTPUT_DIR [--cutoff 2014]
+    python -m strata.cli growth-outlook   INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli consumption-study INPUT_DIR OUTPUT_DIR
     python -m strata.cli pooled-forest    INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli height-study     INPUT_DIR OUTPUT_DIR
@@ -13,7 +15,7 @@
     python -m strata.cli school-counts-stream SOURCE_DIR OUTPUT_DIR [--glob PATTERN] [--continuous]
 
 INPUT_DIR holds one Parquet table per name (``econ_series.parquet``, ``students.parquet``
-and so on). The session comes from ``spark-submit`` or ``SparkSession.builder``, so
+and so on); WORKBOOKS is a path or pattern of .xlsx files. The session comes from ``spark-submit`` or ``SparkSession.builder``, so
 cluster settings (master, memory, ``spark.checkpoint.dir``) are given the usual way.
 """
 
@@ -37,15 +39,17 @@ def main(argv: list[str] | None = None) -> dict:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
 
-    from strata.plans import forest_study, height_queries, lasso_study, survey_study
+    from strata.plans import forest_study, growth_outlook, height_queries, lasso_study, survey_study
     from strata.sources import econ, survey
     from strata.streaming import jobs
 
     batch = {
         "econ-ingest": lambda: econ.ingest(spark, args.input, args.output),
+        "econ-workbooks": lambda: econ.ingest_workbooks(spark, args.input, args.output),
         "student-ingest": lambda: survey.ingest_students(spark, args.input, args.output),
         "lasso-study": lambda: lasso_study.run_lasso_study(spark, args.input, args.output, args.cutoff),
         "forest-study": lambda: forest_study.run_forest_study(spark, args.input, args.output, args.cutoff),
+        "growth-outlook": lambda: growth_outlook.run_growth_outlook(spark, args.input, args.output, args.cutoff),
         "consumption-study": lambda: forest_study.run_consumption_study(spark, args.input, args.output),
         "pooled-forest": lambda: forest_study.run_pooled_forest(spark, args.input, args.output, args.cutoff),
         "height-study": lambda: height_queries.run_height_study(spark, args.input, args.output),

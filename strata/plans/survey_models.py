@@ -102,3 +102,20 @@ def plan_capacity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     fit = fit_balanced_logistic(data, LOGISTIC_ITEMS, "label")
     predicted = predict_classes(fit, data)
     return classification_report(predicted, [], "label", "predicted")
+
+
+def missing_plan_capacity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class probabilities of planning capacity for students who left that question blank.
+
+    The class-balanced logistic model is fitted on everyone who answered. One row per student
+    and class; ``predicted`` marks the most probable class, the smallest of equals.
+    """
+    latest = survey.load_latest_students(spark, base_dir, [survey.LABEL, *LOGISTIC_ITEMS]).select(
+        "idstud", F.col(survey.LABEL).alias("label"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LOGISTIC_ITEMS])
+    fit = fit_balanced_logistic(latest.where("label IS NOT NULL"), LOGISTIC_ITEMS, "label")
+    scored = predict_classes(fit, latest.where("label IS NULL").drop("label"))
+    best = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    classes = F.array(*[F.lit(c) for c in fit.classes])
+    return scored.select("idstud", best.alias("best"), F.posexplode("probabilities").alias("pos", "probability")).select(
+        "idstud", classes[F.col("pos")].alias("label"), "probability", (F.col("pos") == F.col("best")).alias("predicted"))

@@ -164,3 +164,30 @@ SCHOOL_RESPONSE_COUNTS_STREAM_SQL = """
 SELECT idschool, CAST(submitted_at AS DATE) AS day, count(DISTINCT idstud) AS students
 FROM students WHERE idschool IS NOT NULL GROUP BY 1, 2
 """
+
+SURVEY_WEIGHTED_SHARES_SQL = f"""
+WITH {LATEST_STUDENTS},
+answers AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT country_code, idschool, '{q}' AS question, {q} AS answer, coalesce(TOTWGTS, 0) AS w"
+    f" FROM latest JOIN (SELECT DISTINCT idschool, country_code FROM schools) USING (idschool) WHERE {q} IS NOT NULL"
+    for q in ["IS18C_plan_capacity", *DIFFICULTY_ITEMS]
+) + """
+),
+totals AS (
+  SELECT country_code, question, sum(w) AS total, count(DISTINCT idschool) AS m FROM answers GROUP BY ALL
+),
+shares AS (
+  SELECT country_code, question, answer, count(*) AS students, sum(w) / nullif(any_value(total), 0) AS share,
+         any_value(total) AS total, any_value(m) AS m
+  FROM answers JOIN totals USING (country_code, question) GROUP BY ALL
+),
+deviations AS (
+  SELECT s.country_code, s.question, s.answer, idschool,
+         sum(w * ((a.answer = s.answer)::INT - share)) / nullif(any_value(total), 0) AS z
+  FROM shares s JOIN answers a ON s.country_code = a.country_code AND s.question = a.question GROUP BY ALL
+)
+SELECT country_code, question, answer, any_value(students) AS students, any_value(share) AS share,
+       sqrt(any_value(m) / nullif(any_value(m) - 1, 0) * sum(z * z)) AS std_error
+FROM shares JOIN deviations USING (country_code, question, answer) GROUP BY ALL
+"""

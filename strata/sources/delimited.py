@@ -12,9 +12,15 @@ import csv
 import io
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
+# Keep outer white space and line breaks of a field; refuse records of the wrong length.
+VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n",
+            "nullValue": "", "mode": "FAILFAST"}
+
 
 def dedupe_headers(names: list[str]) -> list[str]:
     """Suffix repeated names with ``.1``, ``.2``, ... skipping names already taken."""
@@ -44,14 +50,16 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader(io.StringIO(first[0]))) if first else []
 
 
-def read_delimited_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_delimited_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read delimited text with a header; blanks are missing.
 
-    With ``schema`` the columns are typed as given (no inference); without it types are
-    inferred. Repeated header names follow ``dedupe_headers``.
+    Repeated header names follow ``dedupe_headers``. With ``schema`` its columns are taken by
+    these names and cast, and all text is kept as it stands; a record of another length or a
+    value that does not cast fails the query. Without it types are inferred.
     """
-    reader = spark.read.options(**READ_OPTIONS)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", "true").csv(path)
-    return df.toDF(*dedupe_headers(header_names(spark, path)))
+    names = dedupe_headers(header_names(spark, path))
+    if schema is None:
+        return spark.read.options(**READ_OPTIONS, inferSchema="true").csv(path).toDF(*names)
+    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows = spark.read.schema(as_text).options(**READ_OPTIONS, **VERBATIM).csv(path)
+    return rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

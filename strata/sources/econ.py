@@ -10,15 +10,20 @@ with every measure parsed to a double.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.numeric import is_unparsable, parse_number, strip_outer
-from strata.sources.schemas import ECON_MEASURES
+from strata.sources.delimited import read_delimited_table
+from strata.sources.schemas import ECON_MEASURES, ECON_SERIES
 from strata.sources.tables import read_table
+from strata.sources.workbook import read_workbooks, sheet_cells
 
 SERIES_KEY = ["area_code", "Year"]
+ACCOUNTS_SHEET = "Merged Data"
 
 
 def latest_vintage_rows(raw: DataFrame, measures: list[str] | None = None) -> DataFrame:
@@ -65,10 +70,11 @@ def load_clean_series(spark: SparkSession, base_dir: str, measures: list[str] |
     return clean_series(raw, measures)
 
 
-def unparsable_cells(raw: DataFrame, measures: list[str] | None = None) -> DataFrame:
+def unparsable_cells(raw: DataFrame, measures: list[str] | None = None,
+                     keys: Sequence[str] = ("area_code", "Year", "vintage")) -> DataFrame:
     """Quarantine rows: one per published cell that is not null and does not parse.
 
-    Columns: area_code, Year, vintage, column, raw. The filter runs right after the
+    Columns: ``keys``, column, raw. The filter runs right after the
     unpivot, so only failing cells leave the scan stage.
     """
     measures = ECON_MEASURES if measures is None else measures
@@ -76,7 +82,7 @@ def unparsable_cells(raw: DataFrame, measures: list[str] | None = None) -> DataF
         F.array(*[F.struct(F.lit(m).alias("column"), F.col(m).alias("raw")) for m in measures])
     )
     return (
-        raw.select("area_code", "Year", "vintage", cells)
+        raw.select(*keys, cells)
         .where(is_unparsable(F.col("raw")))
     )
 
@@ -145,3 +151,38 @@ def ingest(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, st
     clean_series(raw).repartition("area_code").write.mode("overwrite").parquet(series_path)
     unparsable_cells(raw).distinct().write.mode("overwrite").parquet(quarantine_path)
     return {"series": series_path, "quarantine": quarantine_path}
+
+
+def load_delimited_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Published accounts from delimited text whose header names personal consumption twice.
+
+    The second column of that name becomes ``personal_consumption_repeat``. Measures stay text.
+    """
+    renamed = {"personal_consumption_repeat": "personal_consumption.1"}
+    schema = T.StructType([T.StructField(renamed.get(f.name, f.name), f.dataType) for f in ECON_SERIES.fields])
+    return read_delimited_table(spark, path, schema).toDF(*ECON_SERIES.fieldNames())
+
+
+def workbook_cells(workbooks: DataFrame) -> DataFrame:
+    """Accounts of every release as published cell texts, with workbook and sheet row."""
+    cells = sheet_cells(workbooks, ACCOUNTS_SHEET, ECON_SERIES.fieldNames())
+    return cells.withColumns({"Year": F.col("Year").cast("int"), "vintage": F.col("vintage").cast("timestamp_ntz")})
+
+
+def workbook_accounts(workbooks: DataFrame) -> DataFrame:
+    """Accounts of every release from workbooks (``path``, ``content``), measures as doubles."""
+    return parse_measures(workbook_cells(workbooks).select(*ECON_SERIES.fieldNames()))
+
+
+def ingest_workbooks(spark: SparkSession, path_glob: str, output_dir: str) -> dict[str, str]:
+    """Batch job: accounts and quarantine of all workbooks matching ``path_glob``.
+
+    The quarantine has one row per measure cell that is neither blank nor a number: workbook,
+    sheet row, column and raw text.
+    """
+    paths = {k: os.path.join(output_dir, k) for k in ("accounts", "quarantine")}
+    workbooks = read_workbooks(spark, path_glob)
+    workbook_accounts(workbooks).write.mode("overwrite").parquet(paths["accounts"])
+    bad = unparsable_cells(workbook_cells(workbooks), keys=["source_file", "sheet_row"])
+    bad.where(strip_outer(F.col("raw")) != "").write.mode("overwrite").parquet(paths["quarantine"])
+    return paths

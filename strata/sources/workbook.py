@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -67,6 +68,8 @@ def sheet_rows(content: bytes, sheet: str) -> list[tuple[int, list[str | None]]]
                 cells[col] = strings[int(v.text)]
             elif kind == "inlineStr":
                 cells[col] = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+            elif v is not None and v.text and kind in (None, "n"):
+                cells[col] = format(Decimal(v.text), "f")  # large numbers may be stored with an exponent
             else:
                 cells[col] = None if v is None else v.text
         width = max(cells) + 1 if cells else 0
@@ -74,41 +77,47 @@ def sheet_rows(content: bytes, sheet: str) -> list[tuple[int, list[str | None]]]
     return rows
 
 
-def read_sheet(spark: SparkSession, path_glob: str, sheet: str, schema: T.StructType) -> DataFrame:
-    """Rows of ``sheet`` from every workbook matching ``path_glob``, typed by ``schema``.
+def sheet_cells(files: DataFrame, sheet: str, names: list[str]) -> DataFrame:
+    """Cell texts of ``sheet`` from workbooks given as rows of ``path`` and ``content``.
 
-    Columns are matched to the (deduplicated) header by name; cells arrive as text
-    and are cast to the schema's types, so a blank cell is null. Output adds
-    ``source_file`` and ``sheet_row``.
+    Columns are matched to the (deduplicated) header by name; blank cells and absent columns
+    are null. Output adds ``source_file`` and ``sheet_row``.
     """
-    names = [f.name for f in schema.fields]
-    text_schema = T.StructType(
+    schema = T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField("sheet_row", T.IntegerType())]
         + [T.StructField(n, T.StringType()) for n in names]
     )
 
     def cells(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 rows = sheet_rows(bytes(content), sheet)
                 if not rows:
                     continue
-                header = dedupe_headers([h or "" for h in rows[0][1]])
-                where = {h: i for i, h in enumerate(header)}
-                for number, values in rows[1:]:
-                    record = {"source_file": path, "sheet_row": number}
-                    for n in names:
-                        i = where.get(n)
-                        v = values[i] if i is not None and i < len(values) else None
-                        record[n] = None if v is None or v == "" else v
-                    out.append(record)
-            yield pd.DataFrame(out, columns=text_schema.fieldNames())
-
-    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-    text = files.mapInPandas(cells, text_schema)
+                where = {h: i for i, h in enumerate(dedupe_headers([h or "" for h in rows[0][1]]))}
+                places = [where.get(n, -1) for n in names]
+                yield pd.DataFrame(
+                    [[path, number, *[values[i] if 0 <= i < len(values) else None for i in places]]
+                     for number, values in rows[1:]],
+                    columns=schema.fieldNames(), dtype=object)
+
+    return files.select("path", "content").mapInPandas(cells, schema)
+
+
+def read_workbooks(spark: SparkSession, path_glob: str) -> DataFrame:
+    """``path`` and ``content`` of every workbook matching ``path_glob``."""
+    return spark.read.format("binaryFile").load(path_glob).select("path", "content")
+
+
+def read_sheet(spark: SparkSession, path_glob: str, sheet: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``sheet`` from every workbook matching ``path_glob``, typed by ``schema``.
+
+    A blank cell, or one that does not cast to its column's type, is null; ``sheet_cells``
+    keeps the raw text. Output adds ``source_file`` and ``sheet_row``.
+    """
+    text = sheet_cells(read_workbooks(spark, path_glob), sheet, schema.fieldNames())
     return text.select("source_file", "sheet_row",
-                       *[F.col(_quoted(n)).try_cast(schema[n].dataType).alias(n) for n in names])
+                       *[F.col(_quoted(n)).try_cast(schema[n].dataType).alias(n) for n in schema.fieldNames()])
 
 
 def _quoted(name: str) -> str:
