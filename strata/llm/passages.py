@@ -8,12 +8,12 @@ answers its senders the same way.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +25,15 @@ WINDOW_WORDS = 13
 GATHERED_WORDS = 2_000_000
 #: Text behind one hash range, on average.
 RANGE_BYTES = 16 << 20
-CACHED_WORDS = 300_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WHITE_SPACE = re.compile(rb"([\x20\x09-\x0D]+)")
 
 
-class WordHashes(dict):
-    """Word -> 64-bit hash, remembered per task."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh64_intdigest(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value
-        return value
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Python's own 64-bit hash of each word; equal in all tasks, as Spark fixes its seed."""
+    if not os.environ.get("PYTHONHASHSEED", "random").isdigit():
+        raise RuntimeError("PYTHONHASHSEED must be the same number in all Python workers")
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -57,10 +52,12 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def _held_earlier(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """True where an equal hash belongs to a smaller document."""
-    order = np.lexsort((docs, hashes))
+    if not len(hashes):
+        return np.zeros(0, bool)
+    order = np.argsort(hashes)
     hashes, docs = hashes[order], docs[order]
-    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-    least = np.repeat(docs[starts], np.diff(np.append(starts, len(hashes))))
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(hashes))))
     held = np.empty(len(hashes), bool)
     held[order] = docs > least
     return held
@@ -92,7 +89,7 @@ def _send_windows(size: int, ranges: int):
         lengths = np.array([len(h) for h in hashed])
         flat, owner = np.concatenate(hashed), np.repeat(np.arange(len(docs)), lengths)
         starts = (np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.uint32)
-        group = (flat % np.uint64(ranges)).astype(np.int32)
+        group = (flat % np.uint64(ranges)).astype(np.min_scalar_type(ranges))  # short integers sort faster
         flat[_held_earlier(flat, docs[owner])] = 0
         by_range = np.argsort(group, kind="stable")
         rows = []
@@ -107,16 +104,15 @@ def _send_windows(size: int, ranges: int):
         return pa.RecordBatch.from_arrays(columns, ["sender", "hash_range", "docs", "counts", "starts", "hashes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, docs, hashed, gathered = WordHashes(), [], [], 0
+        docs, hashed, gathered = [], [], 0
         sender = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = text.as_py().split()
                 if len(words) < size:
                     continue
-                values = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
                 docs.append(doc_id)
-                hashed.append(window_hashes(values, size))
+                hashed.append(window_hashes(word_hashes(words), size))
                 gathered += len(words)
                 if gathered >= GATHERED_WORDS:
                     yield settle(sender, docs, hashed)
@@ -134,14 +130,14 @@ def _columns(table: pa.Table, **kinds: str) -> list[list[np.ndarray]]:
 def _settle_range(table: pa.Table) -> pa.Table:
     """Answer each sender with its windows of one hash range that a smaller document holds."""
     docs, counts, starts, hashes = _columns(table, docs="<i8", counts="<u4", starts="<u4", hashes="<u8")
-    sizes = [len(s) for s in starts]
+    ends = np.cumsum([len(s) for s in starts])
     docs = np.repeat(np.concatenate(docs), np.concatenate(counts))
     starts, hashes = np.concatenate(starts), np.concatenate(hashes)
     lost = (hashes == 0) | _held_earlier(hashes, docs)
     answers = [
-        (sender, _pack(docs[at][lost[at]]), _pack(starts[at][lost[at]]))
-        for sender, at in zip(table.column("sender").to_pylist(), np.split(np.arange(len(docs)), np.cumsum(sizes)[:-1]), strict=True)
-        if lost[at].any()
+        (sender, _pack(docs[begin:end][lost[begin:end]]), _pack(starts[begin:end][lost[begin:end]]))
+        for sender, begin, end in zip(table.column("sender").to_pylist(), [0, *ends[:-1]], ends, strict=True)
+        if lost[begin:end].any()
     ]
     return pa.table([list(c) for c in zip(*answers, strict=True)] or [[], [], []], schema=pa.schema(
         [("sender", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary())]
