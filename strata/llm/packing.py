@@ -18,8 +18,10 @@ from strata.llm.common import tokenizer_file
 
 END_ID = 1
 CAPACITY = 2048
-#: Pieces packed together on average; the last window of such a group may stay part empty.
-GROUP_PIECES = 8192
+#: Documents, and bytes of text, packed together on average; the last window of such a group
+#: may stay part empty. A text has at most one token per byte, so these bound a group's ids too.
+GROUP_DOCS = 8192
+GROUP_BYTES = 16 << 20
 #: Distinct words whose ids a worker remembers.
 CACHED_WORDS = 600_000
 
@@ -179,5 +181,6 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | N
     are cut. An empty table gives an empty result; columns other than doc_id and text are
     ignored; repeated rows are packed each on their own.
     """
-    groups = max(1, docs.count() // GROUP_PIECES)
+    count, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    groups = max(1, count // GROUP_DOCS, (size or 0) // GROUP_BYTES)
     return pack_pieces(token_pieces(docs, capacity, tokenizer=tokenizer), groups, capacity)

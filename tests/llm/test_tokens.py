@@ -6,10 +6,11 @@ from collections import defaultdict
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm.common import tokenizer_file
-from strata.llm.packing import fill_windows, fullest_set, pack_documents
+from strata.llm.packing import GROUP_BYTES, fill_windows, fullest_set, pack_documents
 from strata.llm.pieces import decode_documents, encode_documents
 from strata.llm.sharding import shard_of, shuffle_into_shards, write_shards
 
@@ -39,6 +40,14 @@ def test_packing_keeps_every_id_once(corpus, texts, nothing):
     assert pack_documents(nothing).count() == 0
 
 
+def test_long_documents_are_packed_in_several_groups(spark):
+    text = F.repeat(F.lit("internationalisation "), 50_000)
+    packed = pack_documents(spark.range(64, numPartitions=8).select(F.col("id").alias("doc_id"), text.alias("text")))
+    groups = packed.groupBy(F.shiftright("sequence_id", 32)).agg(F.sum(F.length("ids")).alias("size")).collect()
+    assert len(groups) == 64 * 21 * 50_000 // GROUP_BYTES
+    assert max(g["size"] for g in groups) <= 2 * 4 * GROUP_BYTES
+
+
 def test_fullest_set_is_the_best_possible():
     rng = np.random.default_rng(0)
     for _ in range(50):
