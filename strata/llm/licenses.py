@@ -1,14 +1,17 @@
 """Find licence notices by a positional index of their words.
 
-The index holds every word of the known notices with its position. A text's licence words,
-found with their own positions, point to where a notice would have to begin; places where the
+The index holds the words of the known notices with their positions; of the function words
+only those inside a key phrase, which count where the phrase's next word follows. A text's
+licence words, found with their own positions, point to where a notice would have to begin; places where the
 notice's rarest words agree on the same beginning are candidates, and a candidate counts only
 if all words of its key phrase stand there too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import staged
@@ -34,7 +37,8 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
 ]
-#: Function words of the notices. They stand everywhere, so the index leaves them out.
+#: Function words of the notices. They stand everywhere, so they never start a search and have
+#: no weight; those of a key phrase are still checked.
 COMMON_WORDS = set("a and any as by except for in is may not of or the this to under use with without you".split())
 #: Rarest words of a key phrase that must agree on where it begins.
 RARE_WORDS = 2
@@ -50,18 +54,35 @@ def _index_rows() -> list[tuple[int, str, bool, str, int, bool]]:
         words, key = notice.split(), phrase.split()
         first = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
         for at, word in enumerate(words):
-            if word not in COMMON_WORDS:
-                rows.append((number, label, base, word, at - first, first <= at < first + len(key)))
+            in_phrase = first <= at < first + len(key)
+            if in_phrase or word not in COMMON_WORDS:
+                rows.append((number, label, base, word, at - first, in_phrase))
     return rows
 
 
+def _common_pairs() -> list[str]:
+    """Each function word of a key phrase with the word after it."""
+    phrases = [phrase.split() for _, _, phrase in NOTICES]
+    return sorted({f"{a} {b}" for words in phrases for a, b in pairwise(words) if a in COMMON_WORDS})
+
+
 def _licence_words(docs: DataFrame, known: list[str]) -> DataFrame:
-    """(doc_id, n_words, hits) with the position of every known word in the text."""
+    """(doc_id, n_words, hits) with the position of every known word in the text.
+
+    Function words count only where the next word of a key phrase follows.
+    """
     # The notices are plain ASCII without a k, so full lower-casing finds the same words as A-Z alone.
     split = F.split(F.lower(F.coalesce("text", F.lit(""))), SEPARATORS)
     lead = F.when(F.col("parts")[0] == "", 1).otherwise(0)
     tail = F.when((F.size("parts") > 1) & (F.element_at("parts", -1) == ""), 1).otherwise(0)
-    placed = F.transform("parts", lambda w, i: F.when(w.isin(known), F.struct((i - lead).alias("pos"), w.alias("word"))))
+    pairs = _common_pairs()
+    common = sorted({pair.split()[0] for pair in pairs})
+
+    def place(word: Column, i: Column) -> Column:
+        in_pair = word.isin(common) & F.concat_ws(" ", word, F.get("parts", i + 1)).isin(pairs)
+        return F.when(word.isin(known) | in_pair, F.struct((i - lead).alias("pos"), word.alias("word")))
+
+    placed = F.transform("parts", place)
     return docs.select("doc_id", split.alias("parts")).select(
         "doc_id",
         (F.size("parts") - lead - tail).cast("long").alias("n_words"),
@@ -80,7 +101,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     are ignored; an empty table gives an empty result.
     """
     rows = _index_rows()
-    words = staged(_licence_words(docs, sorted({r[3] for r in rows})))
+    words = staged(_licence_words(docs, sorted({r[3] for r in rows} - COMMON_WORDS)))
     hits = words.select("doc_id", F.explode("hits").alias("h")).select("doc_id", "h.pos", "h.word")
 
     # Rarity over the whole corpus; the index has one row per word of each notice.
@@ -90,9 +111,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ).join(F.broadcast(texts), "word", "left")
     by_notice = Window.partitionBy("notice")
     rarest_first = by_notice.orderBy(F.desc("in_phrase"), F.desc("idf"), "at")
+    rarity = F.log(F.lit(words.count() + 2.0) / (F.coalesce("texts", F.lit(0)) + 1))
     index = (
-        index.withColumn("idf", F.log(F.lit(words.count() + 2.0) / (F.coalesce("texts", F.lit(0)) + 1)))
-        .withColumn("rare", F.col("in_phrase") & (F.row_number().over(rarest_first) <= RARE_WORDS))
+        index.withColumn("common", F.col("word").isin(sorted(COMMON_WORDS)))
+        .withColumn("idf", F.when(F.col("common"), 0.0).otherwise(rarity))
+        .withColumn("rare", F.col("in_phrase") & ~F.col("common") & (F.row_number().over(rarest_first) <= RARE_WORDS))
         .withColumn("rare_words", F.sum(F.col("rare").cast("int")).over(by_notice))
         .withColumn("phrase_words", F.sum(F.col("in_phrase").cast("int")).over(by_notice))
         .withColumn("whole", F.sum("idf").over(by_notice))

@@ -24,6 +24,10 @@ def test_licence_phrases_and_names(spark):
         6: (None, (0, 0, None, None, "", "")),
         7: ("...", (0, 0, None, None, "", "")),
         8: ("émit license", (2, 0, None, None, "", "")),
+        9: ("except in compliance with the License", (6, 0, None, None, "", "apache")),
+        10: ("except in compliance with this license", (6, 0, None, None, "", "")),
+        11: ("licensed under cc or sa", (5, 0, None, None, "", "")),
+        12: ("Source, and binary forms; hereby granted, free of charge", (9, 0, None, None, "", "bsd,mit")),
     }
     table = spark.createDataFrame([(i, t, "x") for i, (t, _) in cases.items()], "doc_id long, text string, labels string")
     got = {r.doc_id: r for r in scan_licenses(table).collect()}
@@ -33,6 +37,12 @@ def test_licence_phrases_and_names(spark):
     assert scan_licenses(table.limit(0)).count() == 0
 
 
+def test_every_notice_is_found_whole(spark):
+    table = spark.createDataFrame([(i, notice) for i, (_, notice, _) in enumerate(NOTICES)], "doc_id long, text string")
+    for r in scan_licenses(table).collect():
+        assert NOTICES[r.doc_id][0] in r.labels.split(",") and r.score > 0.999
+
+
 def test_indexed_notice_words_survive_lower_casing():
     assert not any("k" in word for _, notice, _ in NOTICES for word in set(notice.split()) - COMMON_WORDS)
 
