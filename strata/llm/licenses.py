@@ -67,7 +67,7 @@ def _common_pairs() -> list[str]:
 
 
 def _licence_words(docs: DataFrame, known: list[str]) -> DataFrame:
-    """(doc_id, n_words, hits) with the position of every known word in the text.
+    """(row, doc_id, n_words, hits) with the position of every known word in the text.
 
     Function words count only where the next word of a key phrase follows.
     """
@@ -84,6 +84,7 @@ def _licence_words(docs: DataFrame, known: list[str]) -> DataFrame:
 
     placed = F.transform("parts", place)
     return docs.select("doc_id", split.alias("parts")).select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
         (F.size("parts") - lead - tail).cast("long").alias("n_words"),
         F.filter(placed, lambda h: h.isNotNull()).alias("hits"),
@@ -102,10 +103,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     rows = _index_rows()
     words = staged(_licence_words(docs, sorted({r[3] for r in rows} - COMMON_WORDS)))
-    hits = words.select("doc_id", F.explode("hits").alias("h")).select("doc_id", "h.pos", "h.word")
+    hits = words.select("row", "doc_id", F.explode("hits").alias("h")).select("row", "doc_id", "h.pos", "h.word")
 
     # Rarity over the whole corpus; the index has one row per word of each notice.
-    texts = hits.select("doc_id", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    texts = hits.select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     index = docs.sparkSession.createDataFrame(
         rows, "notice int, label string, base boolean, word string, at int, in_phrase boolean"
     ).join(F.broadcast(texts), "word", "left")
@@ -124,18 +125,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     # Look the rare words up first: where they agree on a beginning, the notice may stand.
     starts = (
         hits.join(F.broadcast(index.where("rare")), "word")
-        .groupBy("doc_id", "notice", (F.col("pos") - F.col("at")).alias("start"))
+        .groupBy("row", "notice", (F.col("pos") - F.col("at")).alias("start"))
         .agg(F.count(F.lit(1)).alias("agree"), F.first("rare_words").alias("rare_words"))
         .where("agree = rare_words")
-        .select("doc_id", "notice", "start")
+        .select("row", "notice", "start")
     )
     places = (
         hits.join(F.broadcast(index), "word")
         .withColumn("start", F.col("pos") - F.col("at"))
-        .join(starts, ["doc_id", "notice", "start"])
-        .groupBy("doc_id", "notice", "start", "label", "base", "phrase_words", "whole")
+        .join(starts, ["row", "notice", "start"])
+        .groupBy("row", "doc_id", "notice", "start", "label", "base", "phrase_words", "whole")
         .agg(F.sum(F.col("in_phrase").cast("int")).alias("standing"), F.sum("idf").alias("found"))
         .where("standing = phrase_words")
+        # rows with the same doc_id share a place that several of them hold
+        .groupBy("doc_id", "notice", "start", "label", "base", "whole")
+        .agg(F.max("found").alias("found"))
     )
     base = F.when(F.col("base"), F.col("start"))
     found = places.groupBy("doc_id").agg(

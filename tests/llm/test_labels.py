@@ -35,6 +35,15 @@ def test_licence_phrases_and_names(spark):
         assert tuple(got[i])[1:7] == want
         assert 0 <= got[i].score <= 1 and (got[i].score > 0) == bool(want[5])
     assert scan_licenses(table.limit(0)).count() == 0
+    repeated = scan_licenses(table.unionByName(table)).collect()
+    assert sorted(str(r[:7]) for r in repeated) == sorted([str(r[:7]) for r in got.values()] * 2)
+
+
+def test_licences_of_rows_with_one_id_are_shared_but_not_mixed(spark):
+    rows = [(1, "the mit"), (1, "a b license"), (2, "mit license"), (2, "x apache license")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_base, r.labels) for r in scan_licenses(table).collect())
+    assert got == [(1, 0, "")] * 2 + [(2, 2, "apache,mit")] * 2
 
 
 def test_every_notice_is_found_whole(spark):
