@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -19,3 +21,17 @@ def test_every_stage_takes_effect(spark, sf001):
         docs = kept
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(str(rng.randrange(10**6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, b), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    copies = corpus_pipeline.without_copies(spark, docs, "")
+    near = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted(map(str, map(tuple, copies.collect()))) == sorted(map(str, [(1, a), (3, b), (2, c), (None, d)]))
+    assert sorted(map(str, map(tuple, near.collect()))) == sorted(map(str, [(1, a), (2, b), (2, c), (None, d)]))
+    cut = corpus_pipeline.without_repeated_passages(spark, copies, "")
+    assert sorted(map(str, cut.collect())) == sorted(map(str, copies.collect()))
+    assert {r.doc_id for r in corpus_pipeline.packed(spark, cut, "").collect()} == {1, 2, 3, None}
