@@ -1,9 +1,9 @@
 """Remove passages that an earlier document already holds, word window by word window.
 
 Each task hashes the windows of its own documents and settles repeats among them at once, so
-a passage shared by very many documents leaves a task as one entry. What is left travels in
-packed arrays, one row per sender and hash range; each range is settled in one place and
-answers its senders the same way.
+a passage shared by very many documents reaches its hash range as one entry a task. Entries
+travel in packed arrays, one row per sender and hash range; each range is settled in one place
+and answers its senders the same way. Windows settled by their sender form a range of its own.
 """
 
 from __future__ import annotations
@@ -73,14 +73,15 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-WINDOWS = "sender long, hash_range int, docs binary, counts binary, starts binary, hashes binary"
+WINDOWS = "sender long, hash_range long, docs binary, counts binary, starts binary, hashes binary"
 ANSWERS = "sender long, docs binary, starts binary"
 
 
 def _send_windows(size: int, ranges: int):
     """Per sender: rows (hash range, documents, windows per document, their starts, their hashes).
 
-    A zero hash marks a window that a smaller document of the same task already holds.
+    Windows that a smaller document of the same task already holds are settled: their hash is
+    zero, and they go to a negative range that belongs to their sender alone.
     """
 
     def settle(sender: int, docs: list[int], hashed: list[np.ndarray]) -> pa.RecordBatch:
@@ -90,16 +91,17 @@ def _send_windows(size: int, ranges: int):
         flat, owner = np.concatenate(hashed), np.repeat(np.arange(len(docs)), lengths)
         starts = (np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.uint32)
         group = (flat % np.uint64(ranges)).astype(np.min_scalar_type(ranges))  # short integers sort faster
-        flat[_held_earlier(flat, docs[owner])] = 0
+        settled = _held_earlier(flat, docs[owner])
+        flat[settled], group[settled] = 0, ranges
         by_range = np.argsort(group, kind="stable")
         rows = []
-        for number, at in enumerate(np.split(by_range, np.searchsorted(group[by_range], np.arange(1, ranges)))):
+        for number, at in enumerate(np.split(by_range, np.searchsorted(group[by_range], np.arange(1, ranges + 1)))):
             if len(at):
                 counts = np.bincount(owner[at], minlength=len(docs))
                 held = np.flatnonzero(counts)
                 parts = (docs[held], counts[held].astype(np.uint32), starts[at], flat[at])
-                rows.append((sender, number, *map(_pack, parts)))
-        types = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
+                rows.append((sender, number if number < ranges else -1 - sender, *map(_pack, parts)))
+        types = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
         return pa.RecordBatch.from_arrays(columns, ["sender", "hash_range", "docs", "counts", "starts", "hashes"])
 

@@ -7,11 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.embeddings import embedding_groups
 from strata.llm.exact import exact_groups
-from strata.llm.passages import remove_repeated_passages
+from strata.llm.passages import WINDOWS, _send_windows, remove_repeated_passages
 from strata.llm.simhash import covering_masks, link_fingerprints, simhash_groups
 
 
@@ -121,3 +122,10 @@ def test_embedding_links_match_brute_force(spark, tree_vectors):
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_groups(table, 0.98, tree_vectors).collect()}
     assert got == want
     assert embedding_groups(table.limit(0)).count() == 0
+
+
+def test_a_shared_passage_reaches_its_hash_range_once_a_task(spark):
+    passage = " ".join(map(str, range(20)))
+    docs = spark.range(100, numPartitions=2).select("id", F.lit(passage).cast("binary").alias("text"))
+    sent = docs.mapInArrow(_send_windows(13, 4), WINDOWS).where("hash_range >= 0")
+    assert sent.agg(F.sum(F.length("hashes"))).first()[0] == 2 * 8 * (20 - 13 + 1)
