@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.llm.common import documents, text_bytes
 from strata.llm.embeddings import embedding_groups
 from strata.llm.exact import exact_groups
+from strata.llm.filter_audit import filter_interactions
 from strata.llm.language import detect_language, fit_languages
 from strata.llm.licenses import scan_licenses
 from strata.llm.packing import pack_documents
@@ -15,7 +16,10 @@ from strata.llm.passages import remove_repeated_passages
 from strata.llm.pieces import decode_documents, encode_documents
 from strata.llm.sharding import shard_of, shuffle_into_shards
 from strata.llm.simhash import simhash_groups
+from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.toxicity import fit_toxicity, toxicity_score
+from strata.llm.whitening import whiten_vectors
+from strata.session import scratch_path
 from strata.sources.tables import read_table
 
 SHARDS = 24
@@ -111,3 +115,20 @@ def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("doc_id") == F.col("last_id")).alias("kept"),
         "text_sha256",
     )
+
+
+def filter_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order in which they could run."""
+    return filter_interactions(documents(spark, sf_dir), read_table(spark, sf_dir, "labels"), part="lang")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector on the eight largest principal components, each scaled to variance one."""
+    return whiten_vectors(read_table(spark, sf_dir, "embeddings"), components=8)
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from binary files."""
+    folder = scratch_path(spark, "token-files")
+    write_token_files(documents(spark, sf_dir), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
