@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["econ_series", "students", "teachers", "schools", "heights", "orders", "customer"]
+TABLES = ["econ_series", "students", "teachers", "schools", "heights", "orders", "customer", "events"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
