@@ -8,6 +8,7 @@
     python -m strata.cli growth-outlook   INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli consumption-study INPUT_DIR OUTPUT_DIR
     python -m strata.cli pooled-forest    INPUT_DIR OUTPUT_DIR [--cutoff 2014]
+    python -m strata.cli pooled-lasso     INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli height-study     INPUT_DIR OUTPUT_DIR
     python -m strata.cli survey-study     INPUT_DIR OUTPUT_DIR [--seed 42]
     python -m strata.cli econ-stream      SOURCE_DIR OUTPUT_DIR [--glob PATTERN] [--continuous]
@@ -39,7 +40,15 @@ def main(argv: list[str] | None = None) -> dict:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
 
-    from strata.plans import forest_study, growth_outlook, height_queries, lasso_study, survey_study
+    from strata.plans import (
+        forest_study,
+        growth_outlook,
+        height_queries,
+        lasso_study,
+        pooled_forest,
+        pooled_lasso,
+        survey_study,
+    )
     from strata.sources import econ, survey
     from strata.streaming import jobs
 
@@ -51,7 +60,8 @@ def main(argv: list[str] | None = None) -> dict:
         "forest-study": lambda: forest_study.run_forest_study(spark, args.input, args.output, args.cutoff),
         "growth-outlook": lambda: growth_outlook.run_growth_outlook(spark, args.input, args.output, args.cutoff),
         "consumption-study": lambda: forest_study.run_consumption_study(spark, args.input, args.output),
-        "pooled-forest": lambda: forest_study.run_pooled_forest(spark, args.input, args.output, args.cutoff),
+        "pooled-forest": lambda: pooled_forest.run_pooled_forest(spark, args.input, args.output, args.cutoff),
+        "pooled-lasso": lambda: pooled_lasso.run_pooled_lasso(spark, args.input, args.output, args.cutoff),
         "height-study": lambda: height_queries.run_height_study(spark, args.input, args.output),
         "survey-study": lambda: survey_study.run_survey_study(spark, args.input, args.output, args.seed),
     }

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import staged
 
 #: Fewest rows of a block, and the most blocks; a very long series gets longer blocks instead.
 BLOCK_ROWS = 1 << 16
@@ -29,8 +29,7 @@ def number_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
     The sorted rows are written to the shared checkpoint folder, so their numbers stay; only
     the number of rows of each sorted part reaches the driver.
     """
-    checkpoint_root(df.sparkSession)
-    in_order = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    in_order = staged(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright("_id", 33)
     sizes = in_order.groupBy(part.alias("part")).count().toPandas().sort_values("part")
     sizes["before"] = sizes["count"].cumsum() - sizes["count"]

@@ -48,13 +48,8 @@ def school_teacher_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def student_school_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest submissions with school teacher means and school-head answers attached."""
-    enriched = survey.load_enriched(spark, base_dir, ["IS18C_plan_capacity", "TOTWGTS"],
-                                    ["country_code", "IP03_tech"])
-    return enriched.select(
-        "idstud", "idschool", "country_code", "IS18C_plan_capacity", "IT05F_indiv", "IT06D_indep",
-        "IP03_tech", "TOTWGTS",
-    )
+    """Latest submissions with school teacher means and all school-head answers attached."""
+    return survey.load_enriched(spark, base_dir)
 
 
 def complete_school_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,17 +88,12 @@ def student_train_test_split(spark: SparkSession, base_dir: str, seed: int = 42)
     return ids.withColumn("split", split_of_student(seed))
 
 
-def standardised_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """idstud and the 15 difficulty items (null as 0) standardised over all students."""
+def item_standard_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """idstud and the 15 difficulty items (null as 0), each with mean 0 and population sd 1."""
     items = item_matrix(survey.load_latest_students(spark, base_dir, DIFFICULTY_ITEMS))
     return standard_scale(items, DIFFICULTY_ITEMS)
 
 
-def item_standard_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Standardised difficulty items per student (mean 0, population sd 1)."""
-    return standardised_items(spark, base_dir).select("idstud", "IS14A", "IS17A", "IS17C", "IS17E", "IS25J")
-
-
 def class_weights(labels: DataFrame, label: str = "label") -> DataFrame:
     """Balanced class weights ``n / (K * rows)`` per label value present."""
     counts = labels.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

@@ -41,11 +41,7 @@ INTERSECT SELECT idschool FROM teachers WHERE idschool IS NOT NULL
 
 SCHOOL_TEACHER_MEANS_SQL = f"WITH {TEACHER_MEANS} SELECT * FROM tmeans"
 
-STUDENT_SCHOOL_ENRICHMENT_SQL = f"""
-WITH {ENRICHED}
-SELECT idstud, idschool, country_code, IS18C_plan_capacity, IT05F_indiv, IT06D_indep, IP03_tech, TOTWGTS
-FROM enriched
-"""
+STUDENT_SCHOOL_ENRICHMENT_SQL = f"WITH {ENRICHED} SELECT * FROM enriched"
 
 COMPLETE_SCHOOL_RECORDS_SQL = (
     "SELECT idschool, country_code, " + ", ".join(SCHOOL_CODES) + " FROM schools WHERE "

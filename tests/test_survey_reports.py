@@ -41,7 +41,7 @@ def test_split_is_reproducible_and_balanced(spark, data_root):
 
 
 def test_standardised_items_have_unit_spread(spark, sf001):
-    pdf = q.standardised_items(spark, sf001).toPandas()
+    pdf = q.item_standard_scaling(spark, sf001).toPandas()
     for c in pdf.columns.drop("idstud"):
         assert abs(pdf[c].mean()) < 1e-9
         assert abs(pdf[c].std(ddof=0) - 1) < 1e-9
