@@ -46,8 +46,8 @@ def build_tree(vectors: np.ndarray, members: np.ndarray | None = None, reach: fl
         reach /= 2
     left = members
     while len(left):
-        near = 2 - 2 * (vectors[left] @ vectors[left[0]]) <= (reach / 2) ** 2
-        near[0] = True
+        # from differences, like the radius: a dot product takes almost equal vectors for equal
+        near = np.sqrt(((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1)) <= reach / 2
         ball.parts.append(build_tree(vectors, left[near], reach / 2))
         left = left[~near]
     ball.centres = vectors[[part.members[0] for part in ball.parts]]

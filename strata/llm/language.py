@@ -7,6 +7,7 @@ all ways to cut it into pieces, computed by a forward pass; a text's is the prod
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,15 +22,31 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import tokenizer_file
 
-#: Runs of letters; longer runs are cut, which bounds the forward pass.
-WORDS = re.compile(r"[^\W\d_]{1,24}")
+#: Signs such as ² and Ⅷ, which regular expressions count among the letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 UNDETERMINED = "und"
 CACHED_WORDS = 300_000
-#: Words whose segmentations are held at once.
+#: Words, and letters beside a single longer word, whose segmentations are held at once.
 BLOCK_WORDS = 10_000
+BLOCK_LETTERS = 200_000
+#: Letters after which the chances of a long word are scaled up again, before they vanish.
+RESCALE = 16
 FACTOR = np.uint64(0x100000001B3)
 
 
+def word_blocks(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of words that are taken together."""
+    start, letters = 0, 0
+    for at, word in enumerate(words):
+        if at > start and (at - start == BLOCK_WORDS or letters + len(word) > BLOCK_LETTERS):
+            yield start, at
+            start, letters = at, 0
+        letters += len(word)
+    if words:
+        yield start, len(words)
+
+
 class Vocabulary:
     """Finds every vocabulary piece inside words, all words at once."""
 
@@ -80,7 +97,7 @@ class Vocabulary:
 
     def log_likelihoods(self, words: list[str], chances: np.ndarray) -> np.ndarray:
         """Log-probability of each word under each language, summed over all segmentations."""
-        blocks = [self._block(words[at : at + BLOCK_WORDS], chances) for at in range(0, len(words), BLOCK_WORDS)]
+        blocks = [self._block(words[start:stop], chances) for start, stop in word_blocks(words)]
         return np.concatenate(blocks) if blocks else np.zeros((0, chances.shape[1]))
 
     def _block(self, words: list[str], chances: np.ndarray) -> np.ndarray:
@@ -91,11 +108,21 @@ class Vocabulary:
         sources, targets, pieces, step = sources[order], targets[order], pieces[order], step[order]
         mass = np.zeros((states, chances.shape[1]))
         mass[first] = 1
+        last, reach = np.append(first[1:], states) - 1, max(self.tables)
+        scale = np.zeros((len(words), chances.shape[1]))
         for edges in np.split(np.arange(len(step)), np.flatnonzero(np.diff(step)) + 1):
             to = targets[edges]
             heads = np.flatnonzero(np.append(True, to[1:] != to[:-1]))
             mass[to[heads]] = np.add.reduceat(mass[sources[edges]] * chances[pieces[edges]], heads, axis=0)
-        return np.log(mass[np.append(first[1:], states) - 1])
+            at = int(step[edges[0]])
+            if at % RESCALE == 0:
+                # later states follow from the last few alone, so only these are scaled
+                long = np.flatnonzero(last - first > at)
+                recent = first[long, None] + np.arange(max(0, at - reach + 1), at + 1)
+                now = mass[first[long] + at]
+                scale[long] += np.log(now)
+                mass[recent] /= now[:, None]
+        return np.log(mass[last]) + scale
 
 
 @cache
@@ -122,9 +149,9 @@ def _count_pieces(path: str | None):
         def settle() -> None:
             for lang, counts in words.items():
                 found, times = list(counts), np.array(list(counts.values()))
-                for at in range(0, len(found), BLOCK_WORDS):
-                    sources, _, pieces, first = vocabulary.lattice(found[at : at + BLOCK_WORDS])
-                    weight = times[at + np.searchsorted(first, sources, side="right") - 1]
+                for start, stop in word_blocks(found):
+                    sources, _, pieces, first = vocabulary.lattice(found[start:stop])
+                    weight = times[start + np.searchsorted(first, sources, side="right") - 1]
                     totals[lang] += np.bincount(pieces, weight, vocabulary.unknown + 1)
             words.clear()
 

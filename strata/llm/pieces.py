@@ -1,14 +1,16 @@
 """Encode text with a SentencePiece BPE model, and decode it, by vectorised merge rounds.
 
 Whole batches of words are merged at once in flat numpy arrays. A round finds the best pair
-of every word, joins it at its leftmost place and drops the words that have no pair left.
+of every word, joins it at its leftmost place and drops the words that have no pair left. Very
+long unbroken runs would need too many rounds; they take their pairs from a heap instead.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from strata.llm.common import tokenizer_file
 SPACE = "▁"
 WORD_START = re.compile(r"(?<=[^ ])(?= )")
 CACHED_WORDS = 400_000
+#: Symbols of a run from which a heap is faster than merge rounds.
+LONG_RUN = 256
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -76,6 +80,14 @@ class PieceModel:
         part = np.concatenate([[0], np.cumsum(~together | (owner[1:] != owner[:-1]))])
         place = np.arange(len(codes))
         done_places, done_symbols = [], []
+        sizes = np.bincount(part)
+        for run in np.flatnonzero(sizes > LONG_RUN):
+            start, stop = np.searchsorted(part, [run, run + 1])
+            places, merged = self._merge_run(symbol[start:stop].tolist())
+            done_places.append(start + places)
+            done_symbols.append(merged)
+        short = sizes[part] <= LONG_RUN
+        symbol, part, place = symbol[short], part[short], place[short]
         while len(symbol):
             left, right = symbol[:-1], symbol[1:]
             pair, hit = self._find(self.pair_keys, left * self.span + right)
@@ -100,6 +112,38 @@ class PieceModel:
         symbols, owners = self._spell_unknown(symbols, owners, codes[places[order]])
         return np.split(symbols.astype(np.int32), np.searchsorted(owners, np.arange(1, len(words))))
 
+    @cached_property
+    def _pair_places(self) -> dict[int, int]:
+        return dict(zip(self.pair_keys.tolist(), range(len(self.pair_keys)), strict=True))
+
+    def _merge_run(self, symbols: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Places and ids of what is left of one run, joining the best and then leftmost pair first."""
+        count, known = len(symbols), self._pair_places
+        following, before = list(range(1, count + 1)), list(range(-1, count - 1))
+
+        def pair(left: int, right: int) -> tuple[int, int, int, int, int] | None:
+            a, b = symbols[left], symbols[right]
+            at = known.get(a * self.span + b) if a >= 0 and b >= 0 else None
+            return None if at is None else (int(self.pair_ranks[at]), left, a, b, int(self.pair_ids[at]))
+
+        heap = [found for left in range(count - 1) if (found := pair(left, left + 1))]
+        heapify(heap)
+        while heap:
+            _, left, a, b, joined = heappop(heap)
+            right = following[left]
+            if symbols[left] != a or right == count or symbols[right] != b:
+                continue  # one side has merged since
+            symbols[left], symbols[right] = joined, None
+            after = following[left] = following[right]
+            if after < count:
+                before[after] = left
+                if found := pair(left, after):
+                    heappush(heap, found)
+            if before[left] >= 0 and (found := pair(before[left], left)):
+                heappush(heap, found)
+        places = [at for at, symbol in enumerate(symbols) if symbol is not None]
+        return np.array(places, np.int64), np.array([symbols[at] for at in places], np.int64)
+
     def _spell_unknown(self, symbols: np.ndarray, owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Write characters outside the vocabulary as the ids of their UTF-8 bytes."""
         odd = np.flatnonzero((symbols < 0) | (symbols >= self.size))

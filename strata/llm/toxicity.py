@@ -110,7 +110,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     """
     chosen = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    sizes = dict(chosen.groupBy("toxic").count().collect())
+    sizes = dict(docs.select("doc_id").join(F.broadcast(chosen), "doc_id").groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel({}, -500.0)
     lift = (F.col("toxic") + 0.1) / sizes[1] / ((F.col("clean") + 0.1) / sizes[0])

@@ -124,6 +124,19 @@ def test_embedding_links_match_brute_force(spark, tree_vectors):
     assert embedding_groups(table.limit(0)).count() == 0
 
 
+def test_almost_equal_vectors_are_told_apart(spark):
+    rng = np.random.default_rng(5)
+    vector = rng.normal(size=16)
+    # made up for the test: one vector at 100 lengths, and one whose small entry differs in its last bits
+    scaled = [(i, (vector * (1 + i / 7)).tolist(), 0) for i in range(100)]
+    small = np.full(60, 1e-6, np.float32) * (1 + np.arange(60, dtype=np.float32) * np.float32(2e-7))
+    close = [(200 + i, [1.0, float(x), *[0.5] * 14], 1) for i, x in enumerate(small)]
+    for kind in ("double", "float"):
+        table = spark.createDataFrame(scaled + close, f"vec_id long, embedding array<{kind}>, label int")
+        got = {(r.vec_id >= 200, r.n_links, r.component_id) for r in embedding_groups(table).collect()}
+        assert got == {(False, 99, 0), (True, 59, 200)}
+
+
 def test_a_shared_passage_reaches_its_hash_range_once_a_task(spark):
     passage = " ".join(map(str, range(20)))
     docs = spark.range(100, numPartitions=2).select("id", F.lit(passage).cast("binary").alias("text"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import sentencepiece
 from pyspark.sql import functions as F
 
-from strata.llm.common import documents
-from strata.llm.language import detect_language, fit_languages
+from strata.llm.common import documents, tokenizer_file
+from strata.llm.language import detect_language, fit_languages, vocabulary_at
 from strata.llm.licenses import COMMON_WORDS, NOTICES, scan_licenses
 from strata.llm.queries import document_toxicity, held_out
 from strata.llm.toxicity import fit_toxicity, toxicity_score
@@ -62,13 +64,33 @@ def test_language_of_held_out_documents(spark, sf001):
     found = docs.where(held_out(4, 2)).select("lang", detect_language("text", model).alias("found"))
     right, score = found.agg(F.avg((F.col("lang") == F.col("found.lang")).cast("int")), F.min("found.score")).first()
     assert right > 0.95 and score > 0
-    odd = spark.createDataFrame([(None,), ("",), ("12 ?!",), ("x" * 5000,)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 ?! ² ½ Ⅷ ①",), ("x" * 5000,)], "text string")
     langs = [r[0] for r in odd.select(detect_language("text", model)["lang"]).collect()]
     assert langs[:3] == ["und"] * 3 and langs[3] in model.languages
     nothing_learned = fit_languages(docs.limit(0))
     assert {r[0] for r in docs.limit(3).select(detect_language("text", nothing_learned)["lang"]).collect()} == {"und"}
 
 
+def test_chances_of_words_sum_over_all_segmentations():
+    path = tokenizer_file("piece_bpe_32k.model")
+    pieces, vocabulary = sentencepiece.SentencePieceProcessor(model_file=path), vocabulary_at(path)
+    chances = np.random.default_rng(0).dirichlet(np.ones(vocabulary.unknown + 1), 2).T + 1e-12
+    rng = random.Random(4)
+    words = ["".join(rng.choice("aeinrst中") for _ in range(n)) for n in (1, 4, 15, 16, 17, 33, 400)]
+    for word, found in zip(words, vocabulary.log_likelihoods(words, chances), strict=True):
+        text, total = "▁" + word, [np.log(np.ones(2))]
+        for end in range(1, len(text) + 1):
+            ways = []
+            for start in range(max(0, end - 20), end):
+                piece = pieces.piece_to_id(text[start:end])
+                if not pieces.is_unknown(piece):
+                    ways.append(total[start] + np.log(chances[piece]))
+                elif start == end - 1:
+                    ways.append(total[start] + np.log(chances[-1]))
+            total.append(np.logaddexp.reduce(ways))
+        np.testing.assert_allclose(found, total[-1], rtol=1e-12)
+
+
 def test_toxicity_learns_insults_and_their_endings(spark):
     # made-up insults: one fixed word and one stem with changing endings
     rng = random.Random(3)
@@ -87,6 +109,8 @@ def test_toxicity_learns_insults_and_their_endings(spark):
     assert all(0 <= r[0] < 0.5 for r in odd.collect())
     blank = fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic").limit(0))
     assert blank.score("zogbag") < 1e-9
+    strangers = fit_toxicity(table.where("doc_id > 500").drop("toxic"), table.select("doc_id", "toxic").where("doc_id < 400"))
+    assert strangers.score("zogbag") < 1e-9
 
 
 def test_clean_documents_are_left_alone(spark, sf001):

@@ -35,3 +35,10 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     cut = corpus_pipeline.without_repeated_passages(spark, copies, "")
     assert sorted(map(str, cut.collect())) == sorted(map(str, copies.collect()))
     assert {r.doc_id for r in corpus_pipeline.packed(spark, cut, "").collect()} == {1, 2, 3, None}
+
+
+def test_an_empty_corpus_gives_no_sequences(spark, sf001, tmp_path):
+    tables = {name: corpus_pipeline.read_table(spark, sf001, name) for name in ("documents", "labels")}
+    for name, table in tables.items():
+        table.where("doc_id < 0" if name == "documents" else "true").write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -23,6 +23,15 @@ def test_pieces_equal_the_library(corpus, texts, nothing):
     assert encode_documents(nothing).count() == 0
 
 
+def test_long_unbroken_runs_equal_the_library(spark):
+    # made up for the test: runs whose pairs all merge with each other
+    runs = [c * 200_000 for c in ("a", "-", " ", "ab-", "中文")] + ["=" * n + "-" * n for n in (255, 256, 257, 300)]
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    table = spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string")
+    for row in encode_documents(table).collect():
+        assert row.ids == model.encode(runs[row.doc_id])
+
+
 def test_packing_keeps_every_id_once(corpus, texts, nothing):
     coder = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     coder.encode_special_tokens = True
