@@ -11,6 +11,7 @@
     python -m strata.cli pooled-lasso     INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli height-study     INPUT_DIR OUTPUT_DIR
     python -m strata.cli survey-study     INPUT_DIR OUTPUT_DIR [--seed 42]
+    python -m strata.cli country-transfer INPUT_DIR OUTPUT_DIR
     python -m strata.cli econ-stream      SOURCE_DIR OUTPUT_DIR [--glob PATTERN] [--continuous]
     python -m strata.cli student-stream   SOURCE_DIR OUTPUT_DIR [--glob PATTERN] [--continuous]
     python -m strata.cli school-counts-stream SOURCE_DIR OUTPUT_DIR [--glob PATTERN] [--continuous]
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> dict:
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
 
     from strata.plans import (
+        country_transfer,
         forest_study,
         growth_outlook,
         height_queries,
@@ -63,6 +65,7 @@ def main(argv: list[str] | None = None) -> dict:
         "pooled-forest": lambda: pooled_forest.run_pooled_forest(spark, args.input, args.output, args.cutoff),
         "pooled-lasso": lambda: pooled_lasso.run_pooled_lasso(spark, args.input, args.output, args.cutoff),
         "height-study": lambda: height_queries.run_height_study(spark, args.input, args.output),
+        "country-transfer": lambda: country_transfer.run_country_transfer(spark, args.input, args.output),
         "survey-study": lambda: survey_study.run_survey_study(spark, args.input, args.output, args.seed),
     }
     streams = {

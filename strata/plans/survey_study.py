@@ -5,32 +5,29 @@ school-head row. Each country is studied alone: a reproducible 75/25 split, a
 class-balanced multinomial logistic model on three remote-learning items fitted on
 train, and a classification report of its test predictions.
 
-Every per-country model is an ordinary distributed MLlib fit over that country's
-rows (a large country is spread over many tasks). The country list is a fixed set of
-codes, and fits for different countries are submitted from a small thread pool, so
-Spark runs them as concurrent jobs.
+Students are counted once by country, split, label and items. All countries' models are
+fitted, scored and reported from these counts, so the number of countries adds no pass.
 """
 
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.classify import fit_balanced_logistic, predict_classes, tree_importances
+from strata.operators.classify import tree_importances
+from strata.operators.grouped_logistic import class_chances, count_answers, fit_groups, likeliest
 from strata.operators.metrics import classification_report
 from strata.operators.pca import explained_variance_table, fit_pca, fit_pca_by_group, scores_long
 from strata.operators.scaling import standard_scale, standard_stats
 from strata.operators.stats import correlation_long
 from strata.plans.survey_models import IMPORTANCE_THRESHOLD, LOGISTIC_ITEMS
 from strata.plans.survey_queries import ANALYSIS_VARIABLES, STUDENT_ANALYSIS, split_of_student
+from strata.session import staged
 from strata.sources import survey
 from strata.sources.schemas import DIFFICULTY_ITEMS, SCHOOL_CODES
 
-PARALLEL_FITS = 4
-
 
 def prepared_students(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Enriched students with label (null as 0), items (null as 0) and a train/test split."""
@@ -48,24 +45,20 @@ def countries(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.select("country_code").distinct().collect())
 
 
-def _country_predictions(data: DataFrame, country: str) -> DataFrame:
-    rows = data.where(F.col("country_code") == country)
-    train = rows.where(F.col("split") == "train")
-    fit = fit_balanced_logistic(train, LOGISTIC_ITEMS, "label")
-    return predict_classes(fit, rows).select("country_code", "idstud", "split", "label", "predicted",
-                                             "probabilities")
+def country_answers(data: DataFrame) -> DataFrame:
+    """Students counted by country, split, label and the model's items."""
+    return count_answers(data, ["country_code", "split", "label"], LOGISTIC_ITEMS)
 
 
-def country_predictions(data: DataFrame) -> DataFrame:
-    """Train and test predictions (with class probabilities) of every country's model."""
-    data = data.select("country_code", "idstud", "split", "label", *LOGISTIC_ITEMS).cache()
-    codes = countries(data)
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        parts = list(pool.map(lambda c: _country_predictions(data, c), codes))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def country_predictions(data: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add ``predicted`` and ``probabilities`` (by label, ascending) from the country's model.
+
+    The models learn from the train part of ``answers``; ``data`` are students or counted answers.
+    A country without train students has no model, and its rows are left out.
+    """
+    models = fit_groups(answers.where("split = 'train'"), "country_code", "label", LOGISTIC_ITEMS)
+    scored = data.join(models, "country_code").withColumn("probabilities", class_chances("model", LOGISTIC_ITEMS))
+    return scored.withColumn("predicted", likeliest("model", "probabilities")).drop("model")
 
 
 def survey_country_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,24 +74,24 @@ def survey_country_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def survey_classification_by_country(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Per-country classification report of the balanced logistic model on held-out students."""
-    preds = country_predictions(prepared_students(spark, base_dir, seed))
-    test = preds.where(F.col("split") == "test")
-    return classification_report(test, ["country_code"], "label", "predicted").select(
+    answers = staged(country_answers(prepared_students(spark, base_dir, seed)))
+    test = country_predictions(answers, answers).where(F.col("split") == "test")
+    return classification_report(test, ["country_code"], "label", "predicted", "rows").select(
         "country_code", "label", "precision", "recall", "f1", "support"
     )
 
 
-def country_accuracy(predictions: DataFrame) -> DataFrame:
+def country_accuracy(answers: DataFrame) -> DataFrame:
     """Share of correct predictions per country on its train and its test students."""
-    return predictions.groupBy("country_code", "split").agg(
-        F.count(F.lit(1)).alias("students"),
-        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
+    right = F.when(F.col("label") == F.col("predicted"), F.col("rows")).otherwise(0)
+    return country_predictions(answers, answers).groupBy("country_code", "split").agg(
+        F.sum("rows").alias("students"), (F.sum(right) / F.sum("rows")).alias("accuracy")
     )
 
 
 def survey_country_accuracy(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Train and test accuracy of each country's balanced logistic model."""
-    return country_accuracy(country_predictions(prepared_students(spark, base_dir, seed)))
+    return country_accuracy(staged(country_answers(prepared_students(spark, base_dir, seed))))
 
 
 def run_survey_study(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 42) -> dict[str, str]:
@@ -136,9 +129,11 @@ def run_survey_study(spark: SparkSession, input_dir: str, output_dir: str, seed:
     imp.write.mode("overwrite").parquet(paths["tree_importances"])
     imp.where(F.col("importance") > IMPORTANCE_THRESHOLD).write.mode("overwrite").parquet(paths["selected_items"])
 
-    country_predictions(data).write.mode("overwrite").parquet(paths["predictions"])
+    answers = staged(country_answers(data))
+    students = data.select("country_code", "idstud", "split", "label", *LOGISTIC_ITEMS)
+    country_predictions(students, answers).drop(*LOGISTIC_ITEMS).write.mode("overwrite").parquet(paths["predictions"])
     preds = spark.read.parquet(paths["predictions"])
-    country_accuracy(preds).write.mode("overwrite").parquet(paths["accuracy"])
+    country_accuracy(answers).write.mode("overwrite").parquet(paths["accuracy"])
     classification_report(preds.where(F.col("split") == "test"), ["country_code"], "label", "predicted").write.mode(
         "overwrite").parquet(paths["report"])
     return paths
