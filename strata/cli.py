@@ -2,6 +2,7 @@
 
     python -m strata.cli econ-ingest      INPUT_DIR OUTPUT_DIR
     python -m strata.cli econ-workbooks   WORKBOOKS  OUTPUT_DIR
+    python -m strata.cli econ-delimited   FILES      OUTPUT_DIR
     python -m strata.cli student-ingest   INPUT_DIR OUTPUT_DIR
     python -m strata.cli lasso-study      INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli forest-study     INPUT_DIR OUTPUT_DIR [--cutoff 2014]
@@ -17,7 +18,7 @@
     python -m strata.cli school-counts-stream SOURCE_DIR OUTPUT_DIR [--glob PATTERN] [--continuous]
 
 INPUT_DIR holds one Parquet table per name (``econ_series.parquet``, ``students.parquet``
-and so on); WORKBOOKS is a path or pattern of .xlsx files. The session comes from ``spark-submit`` or ``SparkSession.builder``, so
+and so on); WORKBOOKS and FILES are a path or pattern of .xlsx or delimited text files. The session comes from ``spark-submit`` or ``SparkSession.builder``, so
 cluster settings (master, memory, ``spark.checkpoint.dir``) are given the usual way.
 """
 
@@ -57,6 +58,7 @@ def main(argv: list[str] | None = None) -> dict:
     batch = {
         "econ-ingest": lambda: econ.ingest(spark, args.input, args.output),
         "econ-workbooks": lambda: econ.ingest_workbooks(spark, args.input, args.output),
+        "econ-delimited": lambda: econ.ingest_delimited(spark, args.input, args.output),
         "student-ingest": lambda: survey.ingest_students(spark, args.input, args.output),
         "lasso-study": lambda: lasso_study.run_lasso_study(spark, args.input, args.output, args.cutoff),
         "forest-study": lambda: forest_study.run_forest_study(spark, args.input, args.output, args.cutoff),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.numeric import is_unparsable, parse_number, strip_outer
-from strata.sources.delimited import read_delimited_table
+from strata.sources.delimited import layout_differences, read_delimited_table, read_mixed_layouts
 from strata.sources.schemas import ECON_MEASURES, ECON_SERIES
 from strata.sources.tables import read_table
 from strata.sources.workbook import read_workbooks, sheet_cells
@@ -163,6 +163,19 @@ def load_delimited_accounts(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited_table(spark, path, schema).toDF(*ECON_SERIES.fieldNames())
 
 
+def load_mixed_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Published accounts from delimited files whose columns change from release to release. Measures stay text."""
+    return read_mixed_layouts(spark, path, ECON_SERIES)
+
+
+def ingest_delimited(spark: SparkSession, path: str, output_dir: str) -> dict[str, str]:
+    """Batch job: accounts of all delimited files at ``path``, and each file's missing and unknown columns."""
+    paths = {k: os.path.join(output_dir, k) for k in ("accounts", "layouts")}
+    load_mixed_accounts(spark, path).write.mode("overwrite").parquet(paths["accounts"])
+    layout_differences(spark, path, ECON_SERIES).write.mode("overwrite").parquet(paths["layouts"])
+    return paths
+
+
 def workbook_cells(workbooks: DataFrame) -> DataFrame:
     """Accounts of every release as published cell texts, with workbook and sheet row."""
     cells = sheet_cells(workbooks, ACCOUNTS_SHEET, ECON_SERIES.fieldNames())

@@ -8,11 +8,12 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.numeric import parse_number, round_half_even, sex_code, threshold_flag
 from strata.operators.columns import drop_columns
 from strata.operators.timeseries import carried_growth, running_sum
-from strata.sources.delimited import dedupe_headers, read_delimited_table
+from strata.sources.delimited import dedupe_headers, layout_differences, read_delimited_table, read_mixed_layouts
 
 
 def test_parse_number(spark):
@@ -102,3 +103,16 @@ def test_exact_quantiles_do_not_depend_on_exchange_reuse(spark):
             assert (got["b"].q0, got["b"].q1, got["b"].q2) == (1.75, 2.5, 3.25)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    texts = ["a,b,c\n1, x ,\n2,\"p,q\",z\n", "c,x,a,c\nlast,no,3,copy\n", "b\nonly\n", "a,b,c\n"]
+    for i, text in enumerate(texts):
+        (tmp_path / f"{i}.csv").write_text(text)
+    schema = T.StructType.fromDDL("a int, b string, c string")
+    rows = read_mixed_layouts(spark, str(tmp_path), schema).collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(
+        map(str, [(1, " x ", None), (2, "p,q", "z"), (3, None, "last"), (None, "only", None)])
+    )
+    found = {r.file[-5]: (r.missing, r.unknown) for r in layout_differences(spark, str(tmp_path), schema).collect()}
+    assert found == {"0": ([], []), "1": (["b"], ["x", "c.1"]), "2": (["a", "c"], []), "3": ([], [])}
