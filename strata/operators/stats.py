@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.numeric import round_half_even
+from strata.session import staged
 
 #: Relative accuracy of the percentiles that bracket a quantile, as Spark counts it.
 PERCENTILE_ACCURACY = 10_000
 #: Distance of a bracket's ends from its quantile; many times the error of the percentiles.
 BRACKET = 0.002
+#: Distinct values that one task ranks at most; wider brackets are narrowed first.
+RANKED = 1_000_000
+#: Cells into which a bracket is cut to narrow it.
+CELLS = 4096
 
 
 def _moment_schema(group_fields: list[T.StructField]) -> T.StructType:
@@ -179,22 +184,41 @@ def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarr
     return n, mean, cov
 
 
+def _narrowed(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the cells of each bracket that hold the wanted positions; count what lies below them."""
+    ends = counts.where("_v is not null").groupBy(*keys).agg((F.min("_v") / 2).alias("_low"), (F.max("_v") / 2).alias("_high"))
+    share = F.try_divide(F.col("_v") / 2 - F.col("_low"), F.col("_high") - F.col("_low"))
+    placed = counts.join(ends, keys).withColumn(
+        "_cell", F.when(F.col("_v").isNull(), -1).otherwise(F.floor(F.coalesce(share, F.lit(0.0)) * CELLS))
+    )
+    sizes = placed.groupBy(*keys, "_cell").agg(F.sum("_c").alias("_size"))
+    upto = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0))
+    held = sizes.withColumn("_upto", upto).where(
+        (F.col("_upto") > F.floor("_pos")) & (F.col("_upto") - F.col("_size") <= F.ceil("_pos"))
+    )
+    wanted = held.groupBy(*keys).agg(F.min("_cell").alias("_from"), F.max("_cell").alias("_to"))
+    kept = placed.join(wanted, keys).where(F.col("_cell") <= F.col("_to"))
+    value = F.when(F.col("_cell") >= F.col("_from"), F.col("_v")).alias("_v")
+    return kept.groupBy(*keys, value).agg(F.sum("_c").alias("_c"))
+
+
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], ranked: int = RANKED) -> DataFrame:
     """Quantiles with linear interpolation at position ``p (n - 1)`` per group.
 
     Exact and distributed: approximate percentiles bracket every quantile, values below a
     bracket are only counted, and the distinct values inside it are ranked. A bracket holds
-    a small, fixed share of a large group and the whole of a small one. Null values are
-    ignored. Returns one row per group with ``n`` and ``q{i}``.
+    a small, fixed share of a large group and the whole of a small one; while it has more than
+    ``ranked`` distinct values, counting them in cells narrows it. Null values are ignored.
+    Returns one row per group with ``n`` and ``q{i}``.
     """
     g = list(group_cols)
     value = F.col(value_col)
     rows = long.where(value.isNotNull()).select(*g, value.alias("_v"))
     edges = [min(1.0, max(0.0, p + side * BRACKET)) for p in probs for side in (-1, 1)]
-    bounds = rows.groupBy(*g).agg(
+    bounds = staged(rows.groupBy(*g).agg(
         F.count("_v").alias("n"), F.percentile_approx("_v", edges, PERCENTILE_ACCURACY).alias("_edges")
-    )
+    ))
     whole = F.col("n") < PERCENTILE_ACCURACY
     brackets = F.array(*[
         F.struct(F.lit(i).alias("_i"), (F.lit(p) * (F.col("n") - 1)).alias("_pos"),
@@ -209,6 +233,12 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], value_col: str,
         .groupBy(*g, "n", "_i", "_pos", inside.alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+    most = bounds.agg(F.max(F.when(whole, F.col("n")).otherwise(F.col("n") * 4 * BRACKET))).first()[0] or 0
+    while most > ranked:
+        counts = staged(counts)
+        most = counts.groupBy(*g, "_i").agg(F.count("_v").alias("_distinct")).agg(F.max("_distinct")).first()[0]
+        if most > ranked:
+            counts = _narrowed(counts, [*g, "n", "_i", "_pos"])
     upto = Window.partitionBy(*g, "_i").orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumn("_upto", F.sum("_c").over(upto))
     at = {end: F.min(F.when(F.col("_upto") > place("_pos"), F.col("_v"))) for end, place in

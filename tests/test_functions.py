@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 
 from strata.functions.numeric import parse_number, round_half_even, sex_code, threshold_flag
 from strata.operators.columns import drop_columns
+from strata.operators.stats import exact_quantiles
 from strata.operators.timeseries import carried_growth, running_sum
 from strata.sources.delimited import dedupe_headers, layout_differences, read_delimited_table, read_mixed_layouts
 
@@ -69,10 +71,6 @@ def test_repeated_headers(spark):
 
 
 def test_exact_quantiles_match_numpy_across_slices(spark):
-    import numpy as np
-
-    from strata.operators.stats import exact_quantiles
-
     rng = np.random.default_rng(7)
     a = np.round(rng.normal(size=500), 2)  # many ties after rounding
     b = rng.exponential(size=37)
@@ -88,10 +86,6 @@ def test_exact_quantiles_match_numpy_across_slices(spark):
 
 
 def test_exact_quantiles_do_not_depend_on_exchange_reuse(spark):
-    import numpy as np
-
-    from strata.operators.stats import exact_quantiles
-
     values = np.concatenate([np.random.default_rng(3).normal(size=30_000), np.full(9_000, 0.25)])
     df = spark.createDataFrame([("a", float(v)) for v in values] + [("b", 1.0), ("b", 4.0)], "g string, v double")
     want = np.quantile(values, [0.25, 0.5, 0.75])
@@ -116,3 +110,20 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     )
     found = {r.file[-5]: (r.missing, r.unknown) for r in layout_differences(spark, str(tmp_path), schema).collect()}
     assert found == {"0": ([], []), "1": (["b"], ["x", "c.1"]), "2": (["a", "c"], []), "3": ([], [])}
+
+
+@pytest.mark.parametrize("ranked", [5, 300])
+def test_brackets_are_narrowed_until_few_values_are_ranked(spark, ranked):
+    rng = np.random.default_rng(ranked)
+    # made up for the test: far outliers, many ties, values packed around the quantiles
+    groups = {
+        "spread": np.append(rng.normal(size=3000), [1e300, -1e300, 1e-300]),
+        "tied": rng.integers(0, 9, 2000).astype(float),
+        "packed": 1 + rng.normal(size=2500) * 1e-12,
+        "few": np.array([3.0, 4.0]),
+    }
+    rows = [(k, float(v)) for k, values in groups.items() for v in values]
+    table = spark.createDataFrame(rows, "g string, x double").repartition(3)
+    found = {r.g: r for r in exact_quantiles(table, ["g"], "x", [0.25, 0.5, 0.99], ranked=ranked).collect()}
+    for k, values in groups.items():
+        assert [found[k].n, found[k].q0, found[k].q1, found[k].q2] == pytest.approx([len(values), *np.percentile(values, [25, 50, 99])], rel=1e-15)
