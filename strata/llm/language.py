@@ -7,7 +7,6 @@ all ways to cut it into pieces, computed by a forward pass; a text's is the prod
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,9 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import tokenizer_file
 
-#: Signs such as ² and Ⅷ, which regular expressions count among the letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 CACHED_WORDS = 300_000
 #: Words, and letters beside a single longer word, whose segmentations are held at once.
@@ -35,6 +32,17 @@ RESCALE = 16
 FACTOR = np.uint64(0x100000001B3)
 
 
+def letter_runs(text: str) -> list[str]:
+    """Unbroken runs of letters, in lower case.
+
+    Signs such as ² and Ⅷ, which regular expressions count among the letters, end a run.
+    """
+    words = WORDS.findall(text.lower())
+    if "".join(words).isalpha():
+        return words
+    return [run for word in words for run in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def word_blocks(words: list[str]) -> Iterator[tuple[int, int]]:
     """Ranges of words that are taken together."""
     start, letters = 0, 0
@@ -157,7 +165,7 @@ def _count_pieces(path: str | None):
 
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words[lang].update(WORDS.findall(text.lower()))
+                words[lang].update(letter_runs(text))
                 if sum(map(len, words.values())) > CACHED_WORDS:
                     settle()
         settle()
@@ -199,7 +207,7 @@ def detect_language(text: str | Column, model: LanguageModel) -> Column:
         place: dict[str, int] = {}
         table = np.zeros((0, len(model.languages)))
         for texts in batches:
-            found = [WORDS.findall(t.lower()) if t and model.languages else [] for t in texts]
+            found = [letter_runs(t) if t and model.languages else [] for t in texts]
             new = list({w for words in found for w in words if w not in place})
             if len(place) + len(new) > CACHED_WORDS:
                 place, table = {}, table[:0]
