@@ -10,7 +10,9 @@
     python -m strata.cli consumption-study INPUT_DIR OUTPUT_DIR
     python -m strata.cli pooled-forest    INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli pooled-lasso     INPUT_DIR OUTPUT_DIR [--cutoff 2014]
+    python -m strata.cli recession-warning INPUT_DIR OUTPUT_DIR [--cutoff 2014]
     python -m strata.cli height-study     INPUT_DIR OUTPUT_DIR
+    python -m strata.cli growth-screening INPUT_DIR OUTPUT_DIR
     python -m strata.cli survey-study     INPUT_DIR OUTPUT_DIR [--seed 42]
     python -m strata.cli country-transfer INPUT_DIR OUTPUT_DIR
     python -m strata.cli econ-stream      SOURCE_DIR OUTPUT_DIR [--glob PATTERN] [--continuous]
@@ -45,11 +47,13 @@ def main(argv: list[str] | None = None) -> dict:
     from strata.plans import (
         country_transfer,
         forest_study,
+        growth_charts,
         growth_outlook,
         height_queries,
         lasso_study,
         pooled_forest,
         pooled_lasso,
+        recession_warning,
         survey_study,
     )
     from strata.sources import econ, survey
@@ -67,6 +71,8 @@ def main(argv: list[str] | None = None) -> dict:
         "pooled-forest": lambda: pooled_forest.run_pooled_forest(spark, args.input, args.output, args.cutoff),
         "pooled-lasso": lambda: pooled_lasso.run_pooled_lasso(spark, args.input, args.output, args.cutoff),
         "height-study": lambda: height_queries.run_height_study(spark, args.input, args.output),
+        "growth-screening": lambda: growth_charts.run_growth_screening(spark, args.input, args.output),
+        "recession-warning": lambda: recession_warning.run_early_warning(spark, args.input, args.output, args.cutoff),
         "country-transfer": lambda: country_transfer.run_country_transfer(spark, args.input, args.output),
         "survey-study": lambda: survey_study.run_survey_study(spark, args.input, args.output, args.seed),
     }

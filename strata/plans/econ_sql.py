@@ -16,7 +16,7 @@ def _parsed(col: str) -> str:
     )
 
 
-def _latest(cols: list[str]) -> str:
+def latest_measures(cols: list[str]) -> str:
     """Latest-vintage row per (area_code, Year) with the given measures parsed."""
     parsed = ", ".join(f"{_parsed(c)} AS {c}" for c in cols)
     return f"""
@@ -44,7 +44,7 @@ def _carried_growth(col: str) -> str:
 
 
 RECESSION_FLAGS_SQL = f"""
-WITH {_latest(["gdp"])}, {_carried_growth("gdp")},
+WITH {latest_measures(["gdp"])}, {_carried_growth("gdp")},
 flags AS (
   SELECT area_code, "Year", growth AS gdp_growth,
          CASE WHEN growth < 0 THEN 1 ELSE 0 END AS is_recession
@@ -56,13 +56,13 @@ FROM flags
 """
 
 NEXT_YEAR_LOG_GDP_GROWTH_SQL = f"""
-WITH {_latest(["gdp"])}
+WITH {latest_measures(["gdp"])}
 SELECT area_code, "Year",
        CASE WHEN gdp > 0 AND nx > 0 THEN ln(nx) - ln(gdp) END AS target
 FROM (SELECT *, lead(gdp) OVER (PARTITION BY area_code ORDER BY "Year") AS nx FROM latest)
 """
 
-YOY_GROWTH_RATES_SQL = "WITH " + _latest(
+YOY_GROWTH_RATES_SQL = "WITH " + latest_measures(
     ["personal_income", "wages_and_salaries", "compensation_of_employees", "gdp",
      "personal_consumption", "disposable_personal_income"]
 ) + "".join(
@@ -88,7 +88,7 @@ def _rolling_sql(frame: str) -> str:
         WINDOW w AS (PARTITION BY area_code ORDER BY "Year" ROWS BETWEEN {frame})""")
     body = "\nUNION ALL\n".join(parts)
     return (
-        "WITH " + _latest(measures) + "".join("," + _carried_growth(c) for c in measures)
+        "WITH " + latest_measures(measures) + "".join("," + _carried_growth(c) for c in measures)
         + f"\nSELECT *, growth - rmean3 AS trend_dev FROM ({body})"
     )
 
@@ -97,7 +97,7 @@ ROLLING_GROWTH_STATS_SQL = _rolling_sql("2 PRECEDING AND CURRENT ROW")
 LAGGED_ROLLING_GROWTH_STATS_SQL = _rolling_sql("3 PRECEDING AND 1 PRECEDING")
 
 INCOME_RATIOS_SQL = f"""
-WITH {_latest(["saving_rate_pct", "wages_and_salaries", "personal_consumption", "personal_income",
+WITH {latest_measures(["saving_rate_pct", "wages_and_salaries", "personal_consumption", "personal_income",
                "transfer_receipts", "gdp", "personal_current_taxes"])}
 SELECT area_code, "Year",
        saving_rate_pct / 100 AS savings_rate,
@@ -130,7 +130,7 @@ FROM r WHERE vintages >= 2
 """
 
 NAIVE_FORECAST_RESIDUALS_SQL = f"""
-WITH {_latest(["gdp"])},
+WITH {latest_measures(["gdp"])},
 s AS (
   SELECT area_code, "Year",
          CASE WHEN gdp > 0 THEN ln(gdp) END AS lg,
@@ -161,7 +161,7 @@ FROM a
 """
 
 RECESSION_EPISODES_SQL = f"""
-WITH {_latest(["gdp"])}, {_carried_growth("gdp")},
+WITH {latest_measures(["gdp"])}, {_carried_growth("gdp")},
 runs AS (
   SELECT *, coalesce(growth < 0, false) AS neg,
          sum(CASE WHEN coalesce(growth < 0, false) THEN 0 ELSE 1 END)
@@ -174,7 +174,7 @@ FROM runs WHERE neg GROUP BY area_code, run
 """
 
 FASTEST_GROWING_AREAS_SQL = f"""
-WITH {_latest(["gdp"])}, {_carried_growth("gdp")},
+WITH {latest_measures(["gdp"])}, {_carried_growth("gdp")},
 ranked AS (
   SELECT "Year", row_number() OVER (PARTITION BY "Year" ORDER BY growth DESC, area_code) AS rank,
          area_code, growth AS gdp_growth

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-_SEX_CODE = """
+SEX_CODE = """
 CASE WHEN {c} = 'M' THEN 0.0 WHEN {c} = 'F' THEN 1.0
      WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
      THEN CAST(trim({c}) AS DOUBLE) END"""
 
 BIOLOGICAL_SEX_RECODE_SQL = f"""
-SELECT Biological_sex AS raw, {_SEX_CODE.format(c="Biological_sex")} AS code, count(*) AS rows
+SELECT Biological_sex AS raw, {SEX_CODE.format(c="Biological_sex")} AS code, count(*) AS rows
 FROM heights GROUP BY Biological_sex
 """
 

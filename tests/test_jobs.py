@@ -32,7 +32,7 @@ NOT_ALWAYS_FILLED = {"quarantine", "selected_items"}
 
 @pytest.mark.parametrize("name", [
     "econ-ingest", "student-ingest", "lasso-study", "forest-study", "growth-outlook", "consumption-study",
-    "height-study", "survey-study", "country-transfer",
+    "height-study", "survey-study", "country-transfer", "growth-screening", "recession-warning",
 ])
 def test_every_listed_output_has_rows(run, name):
     tables = run(name)
