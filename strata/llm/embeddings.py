@@ -93,31 +93,31 @@ def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
-def _compare_blocks(threshold: float):
-    """Count each home vector's links to the guests, and connect linked vectors to one of their group."""
+def _compare_trees(threshold: float):
+    """Count the links of every vector between two trees, or within one, and connect linked vectors to one of their group."""
 
     def run(table: pa.Table) -> pa.Table:
-        sides = []
-        for guest in (False, True):
-            rows = table.filter(pa.compute.equal(table.column("guest"), guest))
-            values = np.array(rows.column("unit").combine_chunks().values).reshape(rows.num_rows, -1)
-            sides.append((rows.column("node").to_numpy(), rows.column("copies").to_numpy(), values))
-        (nodes, _, ones), (guests, copies, twos) = sides
-        links = np.zeros(len(nodes), np.int64)
-        roots = np.arange(len(nodes) + len(guests))
-        if len(nodes) and len(guests):
-            for x, y in close_pairs(build_tree(ones), ones, build_tree(twos), twos, threshold):
+        width = table.column("width")[0].as_py()
+        one, two = table.column("one")[0].as_py(), table.column("two")[0].as_py()
+        trees = []
+        for own in sorted({one, two}):
+            rows = table.filter(pa.compute.equal(table.column("own"), own))
+            units = np.array(rows.column("unit").combine_chunks().values).reshape(-1, width)
+            trees.append((rows.column("node").to_numpy(), rows.column("copies").to_numpy(), units))
+        nodes, copies = (np.concatenate([tree[i] for tree in trees]) for i in (0, 1))
+        links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        first, last = trees[0][2], trees[-1][2]
+        if len(first) and len(last):
+            ball = build_tree(first)
+            other = ball if one == two else build_tree(last)
+            for x, y in close_pairs(ball, first, other, last, threshold):
+                y = y + len(nodes) - len(last)
                 np.add.at(links, x, copies[y])
-                _join_roots(roots, x, y + len(nodes))
-        every = np.concatenate([nodes, guests])
-        joined = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table(
-            {
-                "a": np.concatenate([nodes, every[joined]]),
-                "b": np.concatenate([nodes, every[roots[joined]]]),
-                "links": np.concatenate([links, np.zeros(len(joined), np.int64)]),
-            }
-        )
+                if one != two:  # within one tree every pair comes up from both ends
+                    np.add.at(links, y, copies[x])
+                _join_roots(roots, x, y)
+        told = np.flatnonzero((links > 0) | (one == two))
+        return pa.table({"a": nodes[told], "b": nodes[roots[told]], "links": links[told]})
 
     return run
 
@@ -136,7 +136,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tree_vectors:
     values, and those without a label, link with nothing; so do vectors of unequal length.
 
     Equal vectors are compared once, as one node with a count. A label's nodes scatter into
-    trees of bounded size, and every two trees of a label meet in one task. Other columns are
+    trees of bounded size, and every two trees of a label meet once, in one task. Other columns are
     ignored; an empty table gives an empty result.
     """
     values = F.col("embedding").cast("array<double>")
@@ -157,16 +157,14 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tree_vectors:
     )
     placed = nodes.withColumn("width", F.size("unit")).join(sizes, ["label", "width"])
     placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("trees")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("trees") - 1))
-    home = placed.withColumns({"home": F.col("own"), "away": others, "guest": F.lit(False)})
-    away = placed.withColumns({"home": others, "away": F.col("own"), "guest": F.lit(True)})
     met = (
-        home.unionByName(away)
-        .select("label", "width", "home", "away", "guest", "node", "copies", "unit")
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+        .withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")})
+        .select("label", "width", "one", "two", "own", "node", "copies", "unit")
         # by all four keys: the join above may have left a whole label in one task
-        .repartition("label", "width", "home", "away")
-        .groupBy("label", "width", "home", "away")
-        .applyInArrow(_compare_blocks(threshold), "a long, b long, links long")
+        .repartition("label", "width", "one", "two")
+        .groupBy("label", "width", "one", "two")
+        .applyInArrow(_compare_trees(threshold), "a long, b long, links long")
     )
     found = staged(met)
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
