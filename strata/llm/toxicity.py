@@ -102,9 +102,16 @@ def fit_linear(features: np.ndarray, targets: np.ndarray, penalty: float = 0.1)
     return weights[:-1], float(weights[-1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
+    terms: int = TERMS, voters: int = VOTERS, min_lift: float = MIN_LIFT,
+) -> ToxicityModel:
     """Fit on at most ``rows`` of the labelled documents (doc_id, toxic 0/1).
 
+    The classifier weighs at most ``terms`` terms, those of the most toxic texts, and the first
+    ``voters`` of them vote. A term must be ``min_lift`` times as frequent in toxic texts as in
+    clean ones: rarer signs find few more toxic texts and many clean ones.
+
     Labels that are null or have no document are left out. Without both kinds of label the
     model knows no term and scores every text 0.
     """
@@ -114,16 +121,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     if len(sizes) < 2:
         return ToxicityModel({}, -500.0)
     lift = (F.col("toxic") + 0.1) / sizes[1] / ((F.col("clean") + 0.1) / sizes[0])
-    terms = (
+    chosen_terms = (
         sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT))
+        .where((F.col("toxic") >= MIN_TEXTS) & (lift >= min_lift))
         .orderBy(F.desc("toxic"), "clean", "term")
-        .limit(TERMS)
+        .limit(terms)
         .toPandas()
     )
-    place = {t: i for i, t in enumerate(terms["term"])}
+    place = {t: i for i, t in enumerate(chosen_terms["term"])}
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,9 +141,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     features = np.zeros((len(votes), len(place)))
     for row, at in enumerate(votes["found"]):
         features[row, at] = 1
-    posterior = label_posteriors(features[:, :VOTERS], votes["toxic"].to_numpy())
+    posterior = label_posteriors(features[:, :voters], votes["toxic"].to_numpy())
     weights, bias = fit_linear(features, posterior)
-    return ToxicityModel(dict(zip(terms["term"], weights.tolist(), strict=True)), bias)
+    return ToxicityModel(dict(zip(chosen_terms["term"], weights.tolist(), strict=True)), bias)
 
 
 def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
