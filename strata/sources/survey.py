@@ -167,7 +167,7 @@ def validation_report(students: DataFrame, teachers: DataFrame, schools: DataFra
     superseded = submissions.groupBy("idstud").agg((F.count(F.lit(1)) - 1).alias("s")).agg(
         F.sum("s").alias("superseded")
     )
-    latest = latest_submissions(students)
+    latest = latest_submissions(students.select("idstud", "submitted_at", "idschool", LABEL))
     known = latest.join(school_ids.withColumn("_known", F.lit(True)), "idschool", "left")
     latest_counts = known.agg(
         F.count_if(F.col("idschool").isNull()).alias("null_school"),
