@@ -36,6 +36,7 @@ def expected_values(rows: DataFrame, group: str, response: str, regressors: list
 
     Means and covariances come from one aggregate with partial sums, so a group of any size sends
     a few dozen numbers. Fitted values are unique even where regressors depend on each other.
+    Groups must be few, like countries: their models are broadcast, so that a large group stays spread.
     """
     spread = F.array(*(F.covar_pop(a, b) for a in regressors for b in regressors))
     pull = F.array(*(F.covar_pop(x, response) for x in regressors))
@@ -44,7 +45,7 @@ def expected_values(rows: DataFrame, group: str, response: str, regressors: list
         F.avg(response).alias("centre"), F.array(*(F.avg(x) for x in regressors)).alias("means"),
     ).select(group, "centre", "means", _slopes("spread", "pull").alias("slopes"))
     shift = sum((F.col("slopes")[i] * (F.col(x) - F.col("means")[i]) for i, x in enumerate(regressors)), F.lit(0.0))
-    return rows.join(models, group).withColumn("expected", F.col("centre") + shift).drop("centre", "means", "slopes")
+    return rows.join(F.broadcast(models), group).withColumn("expected", F.col("centre") + shift).drop("centre", "means", "slopes")
 
 
 def rank_schools(students: DataFrame) -> DataFrame:
