@@ -13,12 +13,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.deep_tree import feature_codes, tree_gains
+
 FEATURES = "_features"
 LABEL_INDEX = "_label_index"
 WEIGHT = "_weight"
@@ -87,21 +89,13 @@ def predict_classes(fit: LogisticFit, df: DataFrame, prediction: str = "predicte
 
 
 def tree_importances(df: DataFrame, features: Sequence[str], label: str, max_depth: int = 30,
-                     max_bins: int = 32, seed: int = 42,
-                     histogram_mb: int = 256) -> list[tuple[str, float]]:
-    """Gini classification tree grown to the engine's depth limit; normalised impurity importances."""
+                     max_bins: int = 32) -> list[tuple[str, float]]:
+    """Gini classification tree grown to pure leaves or ``max_depth``; normalised impurity importances."""
     features = list(features)
     classes = label_values(df, label)
-    data = index_labels(df, label, classes)
-    data = VectorAssembler(inputCols=features, outputCol=FEATURES).transform(data).select(FEATURES, LABEL_INDEX)
-    data = data.cache()
-    # A deep tree has many nodes per level; more histogram memory per task lets each
-    # pass over the data split more of them, and cached node ids avoid re-walking the
-    # tree for every row at every level.
-    tree = DecisionTreeClassifier(featuresCol=FEATURES, labelCol=LABEL_INDEX, impurity="gini",
-                                  maxDepth=max_depth, maxBins=max_bins, seed=seed,
-                                  maxMemoryInMB=histogram_mb, cacheNodeIds=True)
-    model = tree.fit(data)
+    coded, values = feature_codes(df, features, max_bins)
+    data = index_labels(coded, label, classes).select(*features, F.col(LABEL_INDEX).cast("int")).cache()
+    gains = tree_gains(data, len(features), max(values, 2), len(classes), max_depth) if classes else np.zeros(len(features))
     data.unpersist()
-    imp = model.featureImportances.toArray()
-    return [(f, float(imp[i])) for i, f in enumerate(features)]
+    total = gains.sum() or 1.0
+    return [(f, float(g / total)) for f, g in zip(features, gains, strict=True)]
