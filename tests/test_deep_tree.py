@@ -1,4 +1,4 @@
-"""The deep classification tree against MLlib's."""
+"""The deep classification tree against MLlib's, and its branches against one whole tree."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
+from strata.operators import deep_tree
 from strata.operators.classify import tree_importances
 
 FEATURES = ["a", "b", "c", "d"]
@@ -27,3 +28,11 @@ def test_importances_equal_those_of_mllib(answers):
     tree = DecisionTreeClassifier(featuresCol="x", labelCol="label", maxDepth=30).fit(vectors)
     got = dict(tree_importances(answers, FEATURES, "label"))
     assert [got[f] for f in FEATURES] == pytest.approx(tree.featureImportances.toArray().tolist())
+
+
+@pytest.mark.parametrize("depth", [2, 5, 30])
+def test_branches_add_up_to_the_whole_tree(answers, monkeypatch, depth):
+    """However early the branches are handed to tasks, the importances are those of one tree."""
+    whole = dict(tree_importances(answers, FEATURES, "label", max_depth=depth))
+    monkeypatch.setattr(deep_tree, "BRANCH_ROWS", 100)
+    assert dict(tree_importances(answers, FEATURES, "label", max_depth=depth)) == pytest.approx(whole)
