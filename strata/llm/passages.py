@@ -51,15 +51,21 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _held_earlier(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """True where an equal hash belongs to a smaller document."""
-    if not len(hashes):
-        return np.zeros(0, bool)
-    order = np.argsort(hashes)
-    hashes, docs = hashes[order], docs[order]
-    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(hashes))))
-    held = np.empty(len(hashes), bool)
-    held[order] = docs > least
+    """True where an equal hash belongs to a smaller document.
+
+    Equal hashes share their high bits, so each eighth of the hashes is sorted on its own:
+    the copies that sorting needs stay small.
+    """
+    held = np.zeros(len(hashes), bool)
+    eighth = (hashes >> np.uint64(61)).astype(np.uint8)
+    for number in range(8):
+        at = np.flatnonzero(eighth == number)
+        if len(at):
+            at = at[np.argsort(hashes[at])]
+            part, owners = hashes[at], docs[at]
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            least = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.append(starts, len(part))))
+            held[at] = owners > least
     return held
 
 
@@ -89,7 +95,7 @@ def _send_windows(size: int, ranges: int):
         docs, hashed = np.array(docs, np.int64)[order], [hashed[i] for i in order]
         lengths = np.array([len(h) for h in hashed])
         flat, owner = np.concatenate(hashed), np.repeat(np.arange(len(docs)), lengths)
-        starts = (np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.uint32)
+        starts = np.concatenate([np.arange(n, dtype=np.uint32) for n in lengths])
         group = (flat % np.uint64(ranges)).astype(np.min_scalar_type(ranges))  # short integers sort faster
         settled = _held_earlier(flat, docs[owner])
         flat[settled], group[settled] = 0, ranges

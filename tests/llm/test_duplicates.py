@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.embeddings import embedding_groups
 from strata.llm.exact import exact_groups
-from strata.llm.passages import WINDOWS, _send_windows, remove_repeated_passages
+from strata.llm.passages import WINDOWS, _held_earlier, _send_windows, remove_repeated_passages
 from strata.llm.simhash import covering_masks, link_fingerprints, simhash_groups
 
 
@@ -142,3 +143,17 @@ def test_a_shared_passage_reaches_its_hash_range_once_a_task(spark):
     docs = spark.range(100, numPartitions=2).select("id", F.lit(passage).cast("binary").alias("text"))
     sent = docs.mapInArrow(_send_windows(13, 4), WINDOWS).where("hash_range >= 0")
     assert sent.agg(F.sum(F.length("hashes"))).first()[0] == 2 * 8 * (20 - 13 + 1)
+
+
+def test_settling_windows_needs_little_memory():
+    """Sorting many windows takes a few bytes for each beside the windows themselves."""
+    hashes = np.random.default_rng(1).integers(1, 1 << 63, 500_000).astype(np.uint64) << np.uint64(1)
+    hashes, docs = np.concatenate([hashes, hashes]), np.repeat(np.arange(2), 500_000)
+    tracemalloc.start()
+    try:
+        held = _held_earlier(hashes, docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert held.tolist() == [False] * 500_000 + [True] * 500_000
+    assert peak < 20 * len(hashes)
