@@ -94,8 +94,7 @@ def tree_importances(df: DataFrame, features: Sequence[str], label: str, max_dep
     features = list(features)
     classes = label_values(df, label)
     coded, values = feature_codes(df, features, max_bins)
-    data = index_labels(coded, label, classes).select(*features, F.col(LABEL_INDEX).cast("int")).cache()
+    data = index_labels(coded, label, classes).select(*features, F.col(LABEL_INDEX).cast("int"))
     gains = tree_gains(data, len(features), max(values, 2), len(classes), max_depth) if classes else np.zeros(len(features))
-    data.unpersist()
     total = gains.sum() or 1.0
     return [(f, float(g / total)) for f, g in zip(features, gains, strict=True)]

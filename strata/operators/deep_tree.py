@@ -15,8 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.grouped import spread_groups
+
 #: Rows of a branch that one task grows to its end.
 BRANCH_ROWS = 50_000
+#: Rows that travel to Python together, as one value.
+BLOCK_ROWS = 100_000
 
 
 @dataclass
@@ -85,11 +89,27 @@ def summed_gains(levels: list[Level], features: int) -> tuple[bool, int, np.ndar
     return bool(leaf[0]), int(prediction[0]), gains
 
 
+def _branch_level(codes: np.ndarray, labels: np.ndarray, node: np.ndarray, shape: tuple[int, ...]) -> Level:
+    """The splits of all nodes; those whose rows share one label are leaves and need no search."""
+    nodes, features, values, classes = shape
+    total = np.bincount(node * classes + labels, minlength=nodes * classes).reshape(nodes, classes)
+    mixed = np.count_nonzero(total, axis=1) > 1
+    level = Level(np.zeros(nodes, bool), np.zeros(nodes, np.int64), np.zeros(nodes, np.int64), np.zeros(nodes),
+                  total.argmax(axis=1), np.ones(nodes, bool))
+    if mixed.any():
+        rows, number = mixed[node], np.cumsum(mixed) - 1
+        searched = (int(mixed.sum()), features, values, classes)
+        found = best_splits(count_codes(codes[rows], labels[rows], number[node[rows]], searched))
+        level.split[mixed], level.feature[mixed], level.cut[mixed] = found.split, found.feature, found.cut
+        level.gain[mixed], level.leaf[mixed] = found.gain, found.leaf
+    return level
+
+
 def grow_branch(codes: np.ndarray, labels: np.ndarray, values: int, classes: int, depth: int) -> tuple[bool, int, np.ndarray]:
     """Grow a tree of at most ``depth`` levels of splits; returns its ``summed_gains``."""
     levels, node, nodes, features = [], np.zeros(len(labels), np.int64), 1, codes.shape[1]
     while True:
-        level = best_splits(count_codes(codes, labels, node, (nodes, features, values, classes)))
+        level = _branch_level(codes, labels, node, (nodes, features, values, classes))
         if len(levels) == depth:
             level.split[:], level.leaf[:] = False, True
         levels.append(level)
@@ -100,12 +120,34 @@ def grow_branch(codes: np.ndarray, labels: np.ndarray, values: int, classes: int
         node, nodes = level.step(codes, node), 2 * int(level.split.sum())
 
 
-def _arrays(batch: pa.RecordBatch | pa.Table, features: int) -> tuple[np.ndarray, np.ndarray]:
-    columns = [batch.column(i).to_numpy() for i in range(features + 1)]
-    return np.stack(columns[:-1], axis=1).astype(np.int64), columns[-1].astype(np.int64)
+def _packed(rows: DataFrame, kind: np.dtype) -> DataFrame:
+    """``rows`` of small numbers as blocks of bytes: every pass over them then costs little outside Python."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(np.stack([column.to_numpy() for column in batch.columns], axis=1).astype(kind))
+            if sum(map(len, held)) >= BLOCK_ROWS:
+                yield _block_batch(held)
+                held = []
+        if held:
+            yield _block_batch(held)
+
+    return rows.mapInArrow(pack, "block binary")
 
 
-def _top_levels(rows: DataFrame, features: int, values: int, classes: int, depth: int) -> list[Level]:
+def _block_batch(held: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], ["block"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], features: int, kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes and labels of each block."""
+    for batch in batches:
+        for block in batch.column("block"):
+            rows = np.frombuffer(block.as_buffer(), kind).reshape(-1, features + 1)
+            yield rows[:, :-1], rows[:, -1]
+
+
+def _top_levels(blocks: DataFrame, kind: np.dtype, features: int, values: int, classes: int, depth: int) -> list[Level]:
     """Levels with splits of every node that has more than ``BRANCH_ROWS`` rows."""
     levels: list[Level] = []
     nodes = 1
@@ -114,8 +156,7 @@ def _top_levels(rows: DataFrame, features: int, values: int, classes: int, depth
 
         def count(batches: Iterator[pa.RecordBatch], levels=tuple(levels), shape=shape) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape, np.int64)
-            for batch in batches:
-                codes, labels = _arrays(batch, features)
+            for codes, labels in _unpacked(batches, features, kind):
                 node = np.zeros(len(labels), np.int64)
                 for level in levels:
                     going = level.split[node]
@@ -126,8 +167,8 @@ def _top_levels(rows: DataFrame, features: int, values: int, classes: int, depth
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], ["cell", "n"])
 
         counts = np.zeros(shape, np.int64)
-        for cell, n in rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-            counts.flat[cell] = n
+        found = blocks.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        counts.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
         level = best_splits(counts)
         level.split &= (counts[:, 0].sum(axis=(1, 2)) > BRANCH_ROWS) & (len(levels) < depth)
         levels.append(level)
@@ -137,31 +178,40 @@ def _top_levels(rows: DataFrame, features: int, values: int, classes: int, depth
 
 def tree_gains(rows: DataFrame, features: int, values: int, classes: int, depth: int) -> np.ndarray:
     """Summed gains of each feature in the tree of ``rows``: a code below ``values`` for each feature, then the label."""
-    levels, names = _top_levels(rows, features, values, classes, depth), [*rows.columns, "branch"]
+    kind = np.min_scalar_type(max(values, classes))
+    blocks = _packed(rows, kind).cache()
+    levels = _top_levels(blocks, kind, features, values, classes, depth)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, _ = _arrays(batch, features)
+        for codes, labels in _unpacked(batches, features, kind):
             branch, at, node = np.empty(len(codes), np.int64), np.arange(len(codes)), np.zeros(len(codes), np.int64)
             for number, level in enumerate(levels):
                 going = level.split[node]
                 branch[at[~going]] = np.where(level.leaf[node[~going]], -1, (number << 32) + node[~going])
                 at, node = at[going], node[going]
                 node = level.step(codes[at], node)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(branch)], names)
+            order = np.argsort(branch, kind="stable")
+            order = order[np.searchsorted(branch[order], 0):]
+            numbers, starts = np.unique(branch[order], return_index=True)
+            parts = np.split(np.column_stack([codes, labels])[order], starts[1:]) if len(order) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers), pa.array([part.tobytes() for part in parts], pa.binary())], ["branch", "block"])
 
     def grow(branch: pa.Table) -> pa.Table:
         number = branch.column("branch")[0].as_py()
-        leaf, prediction, gains = grow_branch(*_arrays(branch, features), values, classes, depth - (number >> 32))
+        parts = zip(*_unpacked(branch.to_batches(), features, kind), strict=True)
+        codes, labels = map(np.concatenate, parts)
+        leaf, prediction, gains = grow_branch(codes, labels, values, classes, depth - (number >> 32))
         return pa.table({"branch": [number], "leaf": [leaf], "prediction": [prediction], "gains": [gains.tolist()]})
 
-    placed = rows.mapInArrow(place, rows.withColumn("branch", F.lit(0).cast("long")).schema).where("branch >= 0")
+    placed = spread_groups(blocks.mapInArrow(place, "branch long, block binary"), ["branch"])
     total = np.zeros(features)
     grown = placed.groupBy("branch").applyInArrow(grow, "branch long, leaf boolean, prediction long, gains array<double>")
     for number, leaf, prediction, gains in grown.collect():
         level, node = levels[number >> 32], number & 0xFFFFFFFF
         level.leaf[node], level.prediction[node] = leaf, prediction
         total += gains
+    blocks.unpersist()
     return total + summed_gains(levels, features)[2]
 
 

@@ -63,12 +63,13 @@ def _labelled(students: DataFrame) -> DataFrame:
 
 def item_importances(spark: SparkSession, base_dir: str, seed: int = 42) -> list[tuple[str, float]]:
     latest = survey.load_latest_students(spark, base_dir, [survey.LABEL, *DIFFICULTY_ITEMS])
-    data = _labelled(latest).select(
-        "idstud", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in DIFFICULTY_ITEMS]
-    )
-    train = data.where(split_of_student(seed) == "train")
+    # Several passes read the train part; whole numbers keep it small.
+    answers = _labelled(latest).where(split_of_student(seed) == "train").select("label", *DIFFICULTY_ITEMS).cache()
+    train = answers.select("label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in DIFFICULTY_ITEMS])
     scaled = standard_scale(train, DIFFICULTY_ITEMS, stats=standard_stats(train, DIFFICULTY_ITEMS))
-    return tree_importances(scaled, DIFFICULTY_ITEMS, "label")
+    importances = tree_importances(scaled, DIFFICULTY_ITEMS, "label")
+    answers.unpersist()
+    return importances
 
 
 def item_tree_importances(spark: SparkSession, base_dir: str) -> DataFrame:
