@@ -215,15 +215,17 @@ def tree_gains(rows: DataFrame, features: int, values: int, classes: int, depth:
     return total + summed_gains(levels, features)[2]
 
 
-def feature_codes(df: DataFrame, features: Sequence[str], max_bins: int) -> tuple[DataFrame, int]:
-    """``df`` with each feature as a small number that keeps its order, and how many numbers there are.
-
-    Every value of a feature has its own number if there are few; else quantiles part them.
-    """
+def feature_cuts(df: DataFrame, features: Sequence[str], max_bins: int) -> list[list]:
+    """Values that part each feature in order: all but the largest if there are few, else quantiles."""
     distinct = df.agg(*(F.approx_count_distinct(f) for f in features)).first()
     parts = [i / max_bins for i in range(1, max_bins)]
     found = df.agg(*(F.collect_set(f) if n <= 2 * max_bins else F.percentile_approx(f, parts)
                      for f, n in zip(features, distinct, strict=True))).first()
-    cuts = [sorted(set(v))[:-1] if n <= 2 * max_bins else sorted(set(v)) for v, n in zip(found, distinct, strict=True)]
+    return [sorted(set(v))[:-1] if n <= 2 * max_bins else sorted(set(v)) for v, n in zip(found, distinct, strict=True)]
+
+
+def feature_codes(df: DataFrame, features: Sequence[str], max_bins: int) -> tuple[DataFrame, int]:
+    """``df`` with each feature as the number of its ``feature_cuts`` below it, and how many numbers there are."""
+    cuts = feature_cuts(df, features, max_bins)
     codes = {f: sum(((F.col(f) > c).cast("int") for c in cut), F.lit(0)) for f, cut in zip(features, cuts, strict=True)}
     return df.withColumns(codes), max(map(len, cuts)) + 1

@@ -46,7 +46,8 @@ def forecasts(model: RandomForestRegressionModel, table: DataFrame) -> DataFrame
 def out_of_bag_scores(table: DataFrame, features: list[str] = GDP_FEATURES, trees: int = TREES, bags: int = BAGS) -> DataFrame:
     """Out-of-bag error and R2 of the pooled forest per area, and overall where area_code is null."""
     train = table.where("split = 'train'").select("area_code", "Year", TARGET, *features)
-    found = out_of_bag(train, features, TARGET, ["area_code", "Year"], trees, bags, SEED, **TREE_PARAMS)
+    found = out_of_bag(train, features, TARGET, ["area_code", "Year"], trees, bags, SEED,
+                       GDP_PARAMS["max_depth"], GDP_PARAMS["max_features"], GDP_PARAMS["min_leaf"])
     error = F.col(TARGET) - F.col("predicted")
     scores = found.where("predicted is not null").rollup("area_code").agg(
         F.count(F.lit(1)).alias("scored"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from strata.operators.bagged_forest import out_of_bag
 from strata.plans import pooled_forest as pf
 from strata.plans import pooled_lasso as pl
 from strata.plans.econ_features import TARGET
@@ -67,6 +70,21 @@ def test_only_a_real_signal_scores_out_of_bag(spark):
         assert low < scores[scores["area_code"].isna()]["oob_r2"].item() < high
 
 
+def test_samples_share_their_passes_over_the_rows(spark, tmp_path):
+    """However many samples and trees, few passes read the rows; each tree finds the planted step."""
+    rows = [(i, float(i % 4), float(i % 7), float(i % 4 > 1)) for i in range(400)]
+    table = spark.createDataFrame(rows, "id int, a double, b double, y double").coalesce(1)
+
+    def noted(batches):
+        tempfile.mkstemp(dir=tmp_path)
+        yield from batches
+
+    found = out_of_bag(table.mapInArrow(noted, table.schema), ["a", "b"], "y", ["id"], trees=40, bags=20, seed=1,
+                       depth=2, max_features=2, min_rows=5).toPandas()
+    assert len(found) == 400 and np.allclose(found["predicted"], found["y"])
+    assert len(list(tmp_path.iterdir())) <= 4
+
+
 def soft(x, alpha):
     return np.sign(x) * max(abs(x) - alpha, 0)
 
